@@ -51,3 +51,16 @@ def page(df: DataFrame, order: list[Column], start: int, limit: int,
     w = Window.orderBy(*order)
     return (rows.withColumn(position, F.row_number().over(w).cast("bigint"))
             .where(F.col(position) > start))
+
+
+def top_k_per_group_salted(df: DataFrame, by: list[str], order: list[Column], k: int,
+                           salt_of: str, salts: int = 64, out: str = "rank") -> DataFrame:
+    """Top k per group in two stages for groups too large for one task: first
+    within (group, hash(salt_of) mod salts), then over the at most k * salts
+    survivors of each group. ``order`` must end with a unique tie-break."""
+    salt = F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salts))
+    w1 = Window.partitionBy(*by, "_salt").orderBy(*order)
+    stage = (df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1))
+             .where(F.col("_r") <= k).drop("_r", "_salt"))
+    w2 = Window.partitionBy(*by).orderBy(*order)
+    return stage.withColumn(out, F.row_number().over(w2)).where(F.col(out) <= k)
