@@ -45,7 +45,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2 * radius) * F.asin(F.sqrt(a))
+    known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
+    return F.when(known, F.lit(2 * radius) * F.asin(F.sqrt(a)))
 
 
 def normal_pdf(z: Column) -> Column:

@@ -37,9 +37,10 @@ trips AS {first_by_key_sql('bike_trips', ['trip_id'], TRIP_COLS)},
 dur AS (SELECT *, (epoch_us(edate) - epoch_us(sdate)) / 60e6 AS duration_min FROM trips)
 """
 
-_HAV_SQL = ("2 * 6371 * asin(sqrt(least(greatest(pow(sin((radians(e.lat) - radians(s.lat)) / 2), 2)"
+_HAV_SQL = ("CASE WHEN s.lat IS NOT NULL AND s.lon IS NOT NULL AND e.lat IS NOT NULL AND e.lon IS NOT NULL"
+            " THEN 2 * 6371 * asin(sqrt(least(greatest(pow(sin((radians(e.lat) - radians(s.lat)) / 2), 2)"
             " + cos(radians(s.lat)) * cos(radians(e.lat)) * pow(sin((radians(e.lon) - radians(s.lon)) / 2), 2),"
-            " 0), 1)))")
+            " 0), 1))) END")
 
 
 # ---------------------------------------------------------------- distances
@@ -383,3 +384,62 @@ def trip_duration_sample_histogram(spark: SparkSession, data_dir: str, n: int =
     return j.select("bin", "low", "high", "population",
                     (F.col("population") / F.sum("population").over(tot)).alias("population_share"),
                     "sample", (F.col("sample") / F.sum("sample").over(tot)).alias("sample_share"))
+
+
+# ---------------------------------------------------------------- station graphs
+
+KM_PER_DEGREE = 6371.0 * 3.141592653589793 / 180.0
+
+
+def _located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bike_stations").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def station_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum spanning forest of stations joined by at least one trip (either
+    direction, self-trips ignored), weighted by great-circle distance; ties by
+    (weight, a, b). Borůvka rounds on Spark."""
+    from spindle.operators.graph import minimum_spanning_forest
+
+    st = _located_stations(spark, data_dir)
+    t = _trips(spark, data_dir).where(F.col("estation").isNotNull() & (F.col("sstation") != F.col("estation")))
+    pairs = t.select(F.least("sstation", "estation").alias("a"), F.greatest("sstation", "estation").alias("b")).distinct()
+    sa = F.broadcast(st.select(F.col("station_name").alias("a"), F.col("lat").alias("alat"), F.col("lon").alias("alon")))
+    sb = F.broadcast(st.select(F.col("station_name").alias("b"), F.col("lat").alias("blat"), F.col("lon").alias("blon")))
+    edges = pairs.join(sa, "a").join(sb, "b").select(
+        "a", "b", haversine_km(F.col("alat"), F.col("alon"), F.col("blat"), F.col("blon")).alias("weight"))
+    nodes = st.select(F.col("station_name").alias("id"))
+    mst = minimum_spanning_forest(spark, nodes, edges)
+    total = mst.agg(F.sum("weight").alias("total_weight"))
+    return mst.crossJoin(F.broadcast(total)).select("a", "b", "weight", "total_weight")
+
+
+def station_rbf_affinity(spark: SparkSession, data_dir: str, sigma: float = 0.5, cutoff: float = 1.5) -> DataFrame:
+    """Row-normalised Gaussian affinity exp(-d^2 / 2 sigma^2) between stations
+    within ``cutoff`` km (self-loops included). Candidate pairs come from
+    latitude bands one cutoff wide (a pair within the cutoff is never more
+    than one band apart), not from all pairs."""
+    st = _located_stations(spark, data_dir)
+    band = F.floor(F.col("lat") * KM_PER_DEGREE / cutoff)
+    left = st.select(F.col("station_name").alias("station_i"), F.col("lat").alias("ilat"), F.col("lon").alias("ilon"),
+                     F.explode(F.array(band - 1, band, band + 1)).alias("band"))
+    right = st.select(F.col("station_name").alias("station_j"), F.col("lat").alias("jlat"), F.col("lon").alias("jlon"),
+                      band.alias("band"))
+    d = haversine_km(F.col("ilat"), F.col("ilon"), F.col("jlat"), F.col("jlon"))
+    pairs = (left.join(right, "band").select("station_i", "station_j", d.alias("distance_km"))
+             .where(F.col("distance_km") <= cutoff)
+             .withColumn("raw", F.exp(-F.col("distance_km") * F.col("distance_km") / (2 * sigma * sigma))))
+    sums = pairs.groupBy("station_i").agg(F.sum("raw").alias("_s"))
+    return pairs.join(sums, "station_i").select("station_i", "station_j", "distance_km",
+                                                 (F.col("raw") / F.col("_s")).alias("affinity"))
+
+
+STATION_RBF_AFFINITY_SQL = """
+WITH st AS (SELECT * FROM bike_stations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+p AS (SELECT s.station_name AS station_i, e.station_name AS station_j,
+             2 * 6371 * asin(sqrt(least(greatest(pow(sin((radians(e.lat) - radians(s.lat)) / 2), 2)
+             + cos(radians(s.lat)) * cos(radians(e.lat)) * pow(sin((radians(e.lon) - radians(s.lon)) / 2), 2), 0), 1)))
+             AS distance_km FROM st s, st e),
+q AS (SELECT *, exp(-distance_km * distance_km / (2 * 0.5 * 0.5)) AS raw FROM p WHERE distance_km <= 1.5)
+SELECT station_i, station_j, distance_km, raw / sum(raw) OVER (PARTITION BY station_i) AS affinity FROM q
+"""
