@@ -23,7 +23,7 @@ def _pairs():
     return out
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,sql", _pairs())
 def test_matches_reference_sql(spark, fn, sql, folder):
     data_dir = sf_dir(folder)
