@@ -11,6 +11,8 @@ quantile positions are small tables; no task sees a whole group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def positioned_values(df: DataFrame, by: list[str], value: str, buckets: int = 32) -> DataFrame:
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET, minimum: int = 8) -> int:
+    """Buckets needed so that the largest group's buckets hold about
+    ``rows_per_bucket`` rows each."""
+    return int(min(MAX_BUCKETS, max(minimum, math.ceil(largest_group / rows_per_bucket))))
+
+
+def positioned_values(df: DataFrame, by: list[str], value: str, buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL values per group with the 1-based position range they
-    occupy in the group's sorted order: (by..., _v, _lo_pos, _hi_pos, _n)."""
+    occupy in the group's sorted order: (by..., _v, _lo_pos, _hi_pos, _n).
+
+    When ``buckets`` is not given it is sized from the largest group's number
+    of distinct values (one small aggregation), so no bucket of a hot group
+    outgrows a task."""
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, F.col(value).cast("double").alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
+    if buckets is None:
+        largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+        buckets = bucket_count(largest)
     qs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", qs, 1000).alias("_b"),
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", qs, max(1000, 10 * buckets)).alias("_b"),
                                      F.sum("_c").alias("_n"))
     j = join_null_safe(counts, bounds, by)
     j = j.withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col("_v"))))
@@ -47,7 +66,7 @@ def positioned_values(df: DataFrame, by: list[str], value: str, buckets: int = 3
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
-                    buckets: int = 32) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Long result (by..., p, q): the quantile at each probability with linear
     interpolation between order statistics (position p * (n - 1))."""
     pos = positioned_values(df, by, value, buckets)
@@ -73,7 +92,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
 
 
 def quantile_columns(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
-                     buckets: int = 32) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """One row per group with a column per named probability."""
     long = exact_quantiles(df, by, value, list(probs.values()), buckets)
     return long.groupBy(*by).agg(*[F.max(F.when(F.col("p") == float(p), F.col("q"))).alias(name)
