@@ -187,3 +187,18 @@ def test_stream_restart_adds_nothing(spark, tmp_path):
     assert set(first.id) <= set(batch.index)
     row = first.iloc[0]
     assert batch.loc[row.id, "text"] == row.text
+
+
+def test_boosted_probabilities_and_log_loss(spark):
+    from spindle.models.evaluation import log_loss
+    p = vectors.vector_boosted_multiclass(spark, sf_dir(MID))
+    sums = p.groupBy("query_id").agg(F.sum("probability").alias("s")).toPandas()
+    assert np.allclose(sums.s, 1.0, atol=1e-6)
+    q, s = vectors._split(spark, sf_dir(MID))
+    truth = q.select(F.col("vec_id").alias("query_id"), "label").where(F.col("label").isNotNull())
+    model_loss = log_loss(p.join(truth, "query_id"), "label", "class", "probability", "query_id").first()["log_loss"]
+    shares = s.where(F.col("label").isNotNull()).groupBy("label").count().toPandas()
+    prior = dict(zip(shares.label, shares["count"] / shares["count"].sum()))
+    t = truth.toPandas()
+    prior_loss = float(np.mean([-math.log(max(prior.get(lab, 0.0), 1e-15)) for lab in t.label]))
+    assert model_loss < prior_loss

@@ -155,3 +155,23 @@ def test_distribution_tails():
     assert math.isclose(normal_quantile(0.975), 1.959964, rel_tol=1e-6)
     # Studentized range: 3 means, 20 df, q = 3.578 is the 5% point.
     assert abs(tukey_p(3.578, 3, 20) - 0.05) < 0.003
+
+
+def test_relational_verbs(spark):
+    from spindle.operators.relational import (canonicalize, histogram, join_natural, search_table,
+                                              share_of_parent, value_share)
+    df = spark.createDataFrame([(1, "Maple St", "A"), (2, "maple street", "B"), (3, None, "A"), (4, "Oak Rd", "A")],
+                               "id int, name string, kind string")
+    got = search_table(df, {"kind": "A"}, "MAPLE", ["name", "id"], [F.col("id")]).collect()
+    assert [r.id for r in got] == [1]
+    assert search_table(df, search="4", search_cols=["id"], mode="count").first()["count"] == 1
+    lk = spark.createDataFrame([("A", "alpha"), ("A", "alpha"), ("B", "beta")], "raw string, clean string")
+    assert sorted(r.kind for r in canonicalize(df, "kind", lk, "raw", "clean").collect()) == ["alpha", "alpha", "alpha", "beta"]
+    other = spark.createDataFrame([("A", 10), (None, 20)], "kind string, w int")
+    assert join_natural(df.select("kind"), other).count() == 3
+    h = {r.bin: r["count"] for r in histogram(df, "id", [1, 2, 4]).collect()}
+    assert h == {0: 1, 1: 3}
+    vs = {r.kind: r.pct for r in value_share(df, "kind").collect()}
+    assert vs == {"A": 75.0, "B": 25.0}
+    s = share_of_parent(df, "kind", "id", min_share=0.3).collect()
+    assert sorted((r.kind, r.id) for r in s) == [("A", 1), ("A", 3), ("A", 4), ("B", 2)]
