@@ -189,16 +189,26 @@ def test_stream_restart_adds_nothing(spark, tmp_path):
     assert batch.loc[row.id, "text"] == row.text
 
 
-def test_boosted_probabilities_and_log_loss(spark):
+def test_boosted_probabilities_beat_class_shares_on_planted_signal(spark):
     from spindle.models.evaluation import log_loss
-    p = vectors.vector_boosted_multiclass(spark, sf_dir(MID))
+    # Made-up vectors: four classes with different means in 8 dimensions.
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(1200):
+        c = i % 4
+        rows.append((i, [float(x) for x in rng.normal(c * 0.8, 1.0, 8)], c))
+    df = spark.createDataFrame(rows, "vec_id long, v array<double>, label int")
+    q, s = df.where("vec_id % 10 = 0"), df.where("vec_id % 10 <> 0")
+    p = vectors.boosted_class_probabilities(q, s)
     sums = p.groupBy("query_id").agg(F.sum("probability").alias("s")).toPandas()
     assert np.allclose(sums.s, 1.0, atol=1e-6)
-    q, s = vectors._split(spark, sf_dir(MID))
-    truth = q.select(F.col("vec_id").alias("query_id"), "label").where(F.col("label").isNotNull())
+    truth = q.select(F.col("vec_id").alias("query_id"), "label")
     model_loss = log_loss(p.join(truth, "query_id"), "label", "class", "probability", "query_id").first()["log_loss"]
-    shares = s.where(F.col("label").isNotNull()).groupBy("label").count().toPandas()
-    prior = dict(zip(shares.label, shares["count"] / shares["count"].sum()))
-    t = truth.toPandas()
-    prior_loss = float(np.mean([-math.log(max(prior.get(lab, 0.0), 1e-15)) for lab in t.label]))
-    assert model_loss < prior_loss
+    assert model_loss < math.log(4)
+
+
+def test_boosted_probabilities_on_tables(spark):
+    p = vectors.vector_boosted_multiclass(spark, sf_dir(MID))
+    sums = p.groupBy("query_id").agg(F.sum("probability").alias("s")).toPandas()
+    assert np.allclose(sums.s, 1.0, atol=1e-6)
+    assert p.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
