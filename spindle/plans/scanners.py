@@ -356,12 +356,28 @@ def mirai_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prob_output(_fit_predict(nb, spark, data_dir))
 
 
-def mirai_mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 512, max_iter: int = 60) -> DataFrame:
-    """Multilayer perceptron with three hidden layers of 512 units."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
-                                         layers=[len(NUMERIC), hidden, hidden, hidden, 2],
-                                         maxIter=max_iter, seed=SEED, blockSize=256)
-    return _prob_output(_fit_predict(mlp, spark, data_dir))
+MLP_ITERATIONS = [5, 10, 20, 40]
+
+
+def mirai_mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 512,
+                         iterations: list[int] = MLP_ITERATIONS) -> DataFrame:
+    """Multilayer perceptron with three hidden layers of 512 units. L-BFGS has
+    no penalty, so the iteration budget is chosen by early stopping: each
+    budget is fitted on four fifths of the training rows and the one with the
+    best accuracy on the remaining fifth (ties to fewer iterations) is kept."""
+    d = _scaled(_labelled(spark, data_dir))
+    d = d.withColumn("_hold", (F.col("part") == "train")
+                     & (F.pmod(F.xxhash64(F.lit(SEED), "scanner_id"), F.lit(5)) == 0)).persist()
+    fit_rows = d.where((F.col("part") == "train") & ~F.col("_hold"))
+    hold = d.where(F.col("_hold"))
+    ests = [MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
+                                           layers=[len(NUMERIC), hidden, hidden, hidden, 2],
+                                           maxIter=it, seed=SEED, blockSize=256) for it in iterations]
+    models = fit_in_parallel(ests, fit_rows, threads=4)
+    scores = [m.transform(hold).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+              for m in models]
+    best = max(range(len(models)), key=lambda i: (scores[i], -iterations[i]))
+    return _prob_output(models[best].transform(d.where(F.col("part") == "test")))
 
 
 def _margin_output(pred: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _majority_accuracy(df, label="mirai"):
 
 
 @pytest.mark.parametrize("job", [scanners.mirai_logistic_classifier, scanners.mirai_naive_bayes,
-                                 scanners.mirai_random_forest])
+                                 scanners.mirai_random_forest, scanners.mirai_mlp_classifier])
 def test_probability_classifiers_beat_majority(spark, job):
     p = job(spark, sf_dir(MID)).toPandas()
     assert ((p.probability >= 0) & (p.probability <= 1)).all()
