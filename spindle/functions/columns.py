@@ -68,3 +68,10 @@ def hours_of_day(ts: Column) -> Column:
 def safe_divide(a: Column, b: Column) -> Column:
     """a / b as a double, NULL when b is zero or NULL."""
     return F.when(b != 0, a.cast("double") / b.cast("double"))
+
+
+def parse_datetime(c: str | Column, formats: list[str]) -> Column:
+    """Lenient timestamp parsing: the first of ``formats`` that parses wins;
+    text no format accepts (or an impossible date) gives NULL, never an error."""
+    col = col_or(c)
+    return F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])

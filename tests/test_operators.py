@@ -175,3 +175,17 @@ def test_relational_verbs(spark):
     assert vs == {"A": 75.0, "B": 25.0}
     s = share_of_parent(df, "kind", "id", min_share=0.3).collect()
     assert sorted((r.kind, r.id) for r in s) == [("A", 1), ("A", 3), ("A", 4), ("B", 2)]
+
+
+def test_parse_bootstrap_and_row_index(spark):
+    from spindle.functions.columns import parse_datetime
+    from spindle.operators.sampling import row_index, sample_bootstrap
+    df = spark.createDataFrame([("2023-04-10 00:40:00",), ("10/04/2023",), ("2023-02-30 00:00:00",), (None,)], "s string")
+    got = [r.t for r in df.select(parse_datetime("s", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy"]).alias("t")).collect()]
+    assert got[0] is not None and got[1] is not None and got[2] is None and got[3] is None
+    rows = spark.createDataFrame([(i, float(i * 7 % 101)) for i in range(101)], "id int, x double")
+    idx = {r.id: r.row_index for r in row_index(rows, "x").collect()}
+    assert sorted(idx.values()) == list(range(1, 102))
+    assert idx[0] == 1
+    b = sample_bootstrap(rows, "id", 50, 42).groupBy("rep").agg(F.sum("weight").alias("w")).toPandas()
+    assert abs(b.w.mean() - 101) < 10
