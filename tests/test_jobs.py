@@ -212,3 +212,14 @@ def test_boosted_probabilities_on_tables(spark):
     sums = p.groupBy("query_id").agg(F.sum("probability").alias("s")).toPandas()
     assert np.allclose(sums.s, 1.0, atol=1e-6)
     assert p.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_als_beats_training_mean(spark):
+    from spindle.plans import recommend
+    p = recommend.als_rating_predictions(spark, sf_dir(MID)).toPandas()
+    train, _, _ = recommend._splits(spark, sf_dir(MID))
+    mu = train.agg(F.avg("rating")).first()[0]
+    assert np.sqrt(np.mean((p.prediction - p.rating) ** 2)) < np.sqrt(np.mean((mu - p.rating) ** 2))
+    t = recommend.als_rating_tuning(spark, sf_dir(MID)).toPandas()
+    assert t.best.sum() == 1 and t.test_rmse.notna().sum() == 1
+    assert ((t.validation_rmse > 0) & (t.validation_rmse < 4.5)).all()
