@@ -484,6 +484,16 @@ TREE_MIN_INSTANCES = list(range(2, 7))
 _GRID_CACHE: dict = {}
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for a cached training set that many model fits will scan:
+    enough to keep each near ``rows_per_partition`` rows, so small sets do not
+    pay per-task overhead on every tree level and large ones stay parallel."""
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
 def fit_in_parallel(estimators: list, train: DataFrame, threads: int = 8) -> list:
     """Fit several estimators on the same cached data with concurrent Spark jobs."""
     with ThreadPoolExecutor(threads) as pool:
@@ -522,8 +532,9 @@ def _tree_grid(spark: SparkSession, data_dir: str):
     if key in _GRID_CACHE:
         return _GRID_CACHE[key]
     data, labels = _tree_data(spark, data_dir)
-    train = data.where(F.col("part") == "train").persist()
-    valid = data.where(F.col("part") == "valid").persist()
+    parts = partitions_for(data.count())
+    train = data.where(F.col("part") == "train").repartition(parts).persist()
+    valid = data.where(F.col("part") == "valid").repartition(parts).persist()
     settings = [(d, m) for d in TREE_DEPTHS for m in TREE_MIN_INSTANCES]
     ests = [DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=d,
                                    minInstancesPerNode=m, seed=SEED) for d, m in settings]
@@ -608,7 +619,8 @@ def mirai_cross_validate(spark: SparkSession, data_dir: str, folds: int = 10) ->
     s = _scanners(spark, data_dir).where(F.col("mirai").isNotNull())
     s = stratified_folds(s, "mirai", "scanner_id", folds, SEED)
     s = s.select("scanner_id", "fold", F.col("mirai").cast("string").alias("mirai_label"),
-                 array_to_vector(F.array(*[F.col(c).cast("double") for c in NUMERIC])).alias("features")).persist()
+                 array_to_vector(F.array(*[F.col(c).cast("double") for c in NUMERIC])).alias("features"))
+    s = s.repartition(partitions_for(s.count())).persist()
     jobs = []
     for k in range(folds):
         train = s.where(F.col("fold") != k)
