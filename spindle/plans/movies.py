@@ -49,7 +49,7 @@ def genre_list(genres_col: str = "genres"):
     return F.array_distinct(split_literal(genres_col, "|"))
 
 
-# DuckDB form of the rating events, shared by the reference SQL below.
+# DuckDB form of the rating events, shared by the SQL constants below.
 EVENTS_CTE = """
 ev AS (
   SELECT rating_id, user_id, movie_id, rating, rated_at FROM (
