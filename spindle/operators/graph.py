@@ -194,3 +194,60 @@ def minimum_spanning_forest(spark: SparkSession, nodes: DataFrame, edges: DataFr
     if chosen is None:
         return edges.limit(0).select("a", "b", "weight")
     return chosen
+
+
+# ---------------------------------------------------------------- communities and propagation
+
+
+def clique_percolation(spark: SparkSession, nodes: DataFrame, g: DataFrame) -> DataFrame:
+    """k-clique percolation with k = 3: triangles sharing an edge are joined
+    through a triangle-edge incidence graph (never all pairs of triangles);
+    each component's nodes form a community named by its smallest id; nodes
+    in no triangle form the remainder group -1. Returns (community, user_id)."""
+    tri = triangles(nodes, g).select(F.array_sort(F.array("a", "b", "c")).alias("t"))
+    tid = F.concat_ws(":", F.lit("t"), F.col("t")[0], F.col("t")[1], F.col("t")[2])
+
+    def eid(i, j):
+        return F.concat_ws(":", F.lit("e"), F.col("t")[i], F.col("t")[j])
+
+    inc = tri.select(tid.alias("src"), F.explode(F.array(eid(0, 1), eid(0, 2), eid(1, 2))).alias("dst"))
+    vertices = inc.select(F.col("src").alias("id")).union(inc.select(F.col("dst").alias("id"))).distinct()
+    comp = connected_components(spark, vertices, inc)
+    members = (tri.select(tid.alias("id"), F.explode("t").alias("user_id"))
+               .join(comp, "id").select("component", "user_id").distinct())
+    names = members.groupBy("component").agg(F.min("user_id").alias("community"))
+    out = members.join(names, "component").select("community", "user_id").distinct()
+    rest = (nodes.select(F.col("id").alias("user_id")).join(out, "user_id", "left_anti")
+            .select(F.lit(-1).cast("bigint").alias("community"), "user_id"))
+    return out.unionByName(rest)
+
+
+def label_propagation(spark: SparkSession, nodes: DataFrame, g: DataFrame, seeds: list[int],
+                      tol: float = 1e-4, max_steps: int = 100) -> DataFrame:
+    """Each seed is its own class; non-seed scores become the mean of their
+    neighbours' scores, seeds are reset, until the largest change is below
+    ``tol`` (or ``max_steps``). Returns (user_id, label, score) for non-seed
+    nodes with a positive score, label = best class (ties to the smaller id)."""
+    deg = degrees(nodes, g).select(F.col("id").alias("node"), "degree")
+    seed_rows = (spark.createDataFrame([(s,) for s in seeds], "node bigint")
+                 .join(nodes, F.col("node") == F.col("id"), "left_semi")
+                 .select("node", F.col("node").alias("cls"), F.lit(1.0).alias("score")))
+    seed_rows = checkpoint(spark, seed_rows)
+    scores = seed_rows
+    for _ in range(max_steps):
+        spread = (g.join(scores, g["src"] == scores["node"])
+                  .groupBy(F.col("dst").alias("node"), "cls").agg(F.sum("score").alias("s"))
+                  .join(deg, "node")
+                  .select("node", "cls", (F.col("s") / F.col("degree")).alias("score"))
+                  .join(seed_rows.select("node"), "node", "left_anti"))
+        new = checkpoint(spark, spread.unionByName(seed_rows))
+        change = (new.alias("n").join(scores.alias("o"), ["node", "cls"], "full")
+                  .agg(F.max(F.abs(F.coalesce(F.col("n.score"), F.lit(0.0))
+                                   - F.coalesce(F.col("o.score"), F.lit(0.0))))).first()[0] or 0.0)
+        scores = new
+        if change < tol:
+            break
+    best = (scores.join(seed_rows.select("node"), "node", "left_anti").where(F.col("score") > 0)
+            .groupBy("node").agg(F.max(F.struct("score", (-F.col("cls")).alias("neg"))).alias("m")))
+    return best.select(F.col("node").alias("user_id"), (-F.col("m.neg")).alias("label"),
+                       F.col("m.score").alias("score"))

@@ -125,3 +125,66 @@ def test_trip_distance_haversine(spark):
     got = {r.trip_id: r.distance_km for r in trip_distances(trips, st).collect()}
     assert got[1] == pytest.approx(6371 * np.pi / 180, rel=1e-9)
     assert got[2] is None and got[3] is None
+
+
+def test_clique_percolation_brute_force(spark):
+    n, edges = 24, _random_graph(n=24, p=0.25, seed=6)
+    nodes, g = _frames(spark, n, edges)
+    got = {}
+    for r in gr.clique_percolation(spark, nodes, g).collect():
+        got.setdefault(r.community, set()).add(r.user_id)
+    adj = _adj(n, edges)
+    tris = [t for t in itertools.combinations(range(n), 3)
+            if t[1] in adj[t[0]] and t[2] in adj[t[0]] and t[2] in adj[t[1]]]
+    parent = list(range(len(tris)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in itertools.combinations(range(len(tris)), 2):
+        if len(set(tris[a]) & set(tris[b])) == 2:
+            parent[find(a)] = find(b)
+    comms = {}
+    for i, t in enumerate(tris):
+        comms.setdefault(find(i), set()).update(t)
+    want = {min(c): c for c in comms.values()}
+    rest = set(range(n)) - set().union(*comms.values()) if comms else set(range(n))
+    if rest:
+        want[-1] = rest
+    assert got == want
+
+
+def test_label_propagation_matches_numpy(spark):
+    n, edges = 25, _random_graph(n=25, p=0.15, seed=8)
+    nodes, g = _frames(spark, n, edges)
+    seeds = [0, 1, 2]
+    got = {r.user_id: (r.label, r.score) for r in gr.label_propagation(spark, nodes, g, seeds).collect()}
+    a = np.zeros((n, n))
+    for x, y in edges:
+        a[x, y] = a[y, x] = 1
+    deg = a.sum(1)
+    f = np.zeros((n, len(seeds)))
+    for k, s in enumerate(seeds):
+        f[s, k] = 1.0
+    for _ in range(100):
+        new = np.zeros_like(f)
+        nz = deg > 0
+        new[nz] = (a[nz] @ f) / deg[nz, None]
+        for k, s in enumerate(seeds):
+            new[s] = 0.0
+            new[s, k] = 1.0
+        change = np.abs(new - f).max()
+        f = new
+        if change < 1e-4:
+            break
+    for v in range(n):
+        if v in seeds:
+            continue
+        if f[v].max() > 0:
+            k = int(np.argmax(f[v]))
+            assert got[v][0] == seeds[k] and got[v][1] == pytest.approx(f[v, k], abs=1e-9)
+        else:
+            assert v not in got
