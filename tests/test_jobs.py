@@ -223,3 +223,37 @@ def test_als_beats_training_mean(spark):
     t = recommend.als_rating_tuning(spark, sf_dir(MID)).toPandas()
     assert t.best.sum() == 1 and t.test_rmse.notna().sum() == 1
     assert ((t.validation_rmse > 0) & (t.validation_rmse < 4.5)).all()
+
+
+def test_shortest_path_is_a_path_of_g(spark):
+    d = sf_dir(MID)
+    path = follows.shortest_path(spark, d).orderBy("step").toPandas()
+    g = {(r.src, r.dst) for r in follows.follower_graph_induce(spark, d).collect()}
+    nodes = [r.user_id for r in follows.latest_follow_lists(spark, d).select("user_id").collect()]
+    source = min(u for u in nodes if not (7000000001 <= u <= 7000000025))
+    if len(path):
+        assert path.from_id.iloc[0] == source and path.to_id.iloc[-1] == 7000000025
+        assert list(path.step) == list(range(1, len(path) + 1))
+        assert (path.distance == len(path)).all()
+        for a, b, c in zip(path.from_id, path.to_id, path.from_id.iloc[1:].tolist() + [None]):
+            assert (a, b) in g
+            assert c is None or c == b
+
+
+def test_modularity_value_matches_communities(spark):
+    d = sf_dir("sf0.001")
+    comm = {r.user_id: (r.community, r.modularity) for r in follows.modularity_communities(spark, d).collect()}
+    edges = [(r.src, r.dst) for r in follows.follower_graph_induce(spark, d).collect()]
+    m2 = len(edges)
+    if m2 == 0:
+        return
+    deg = {}
+    for a, _ in edges:
+        deg[a] = deg.get(a, 0) + 1
+    inside = sum(1 for a, b in edges if comm[a][0] == comm[b][0])
+    tot = {}
+    for v, (c, _) in comm.items():
+        tot[c] = tot.get(c, 0) + deg.get(v, 0)
+    q = inside / m2 - sum((t / m2) ** 2 for t in tot.values())
+    assert next(iter(comm.values()))[1] == pytest.approx(q, abs=1e-9)
+    assert q > 0
