@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindle.session import ensure_checkpoint_dir
 
 #: Rows that one bucket of a running total should hold.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 #: Ids that may be sent to every executor (about 10 MB); larger sets are joined by shuffle.
 BROADCAST_IDS = 500_000
 
