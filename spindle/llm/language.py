@@ -88,7 +88,7 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.scores = np.zeros((len(model.words) + REMEMBERED, len(model.languages)))
-        self.scores[:len(model.words)] = np.array(list(model.words.values())).reshape(-1, len(model.languages))
+        self.scores[:len(model.words)] = np.array(list(model.words.values())).reshape(len(model.words), len(model.languages))
         self.forget()
 
     def forget(self) -> None:
