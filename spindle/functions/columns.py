@@ -54,10 +54,14 @@ def normal_pdf(z: Column) -> Column:
     return F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Elapsed seconds between two times; those without a zone are subtracted as they stand, whatever the session's zone."""
+    return (end - start).cast("interval second").cast("decimal(28,6)")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Elapsed minutes from ``start`` to ``end`` as a double (negative kept)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return micros.cast("double") / 60e6
+    return seconds_between(start, end).cast("double") / 60.0
 
 
 def hours_of_day(ts: Column) -> Column:

@@ -25,7 +25,7 @@ def _models_frame(spark: SparkSession, betas: dict, p: int) -> DataFrame:
 
 
 def cv_ridge_logistic(spark: SparkSession, df: DataFrame, features: list[str], label: str,
-                      fold: str, folds: int, lambdas: list[float], iterations: int = 12):
+                      fold: str, folds: int, lambdas: list[float], iterations: int = 60):
     """Returns per lambda: (lambda, mean held-out log loss, standard error over
     folds) for models fitted on the other folds. ``df`` must hold standardised
     ``features``, a 0/1 ``label`` and an integer ``fold``."""
@@ -64,6 +64,8 @@ def cv_ridge_logistic(spark: SparkSession, df: DataFrame, features: list[str], l
             step_size = max(step_size, float(np.max(np.abs(delta))))
         if step_size < 1e-8:
             break
+    else:
+        raise RuntimeError(f"the ridge models had not settled after {iterations} Newton steps")
     models = F.broadcast(_models_frame(spark, betas, p))
     held = data.join(models, data["f"] == models["k"])
     eta = sum((xs[i] * F.col(f"b{i}") for i in range(p + 1)), F.lit(0.0))

@@ -25,3 +25,12 @@ def first_by_key_sql(table: str, keys: list[str], rest: list[str]) -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in rest)
     return (f"(SELECT {', '.join(keys + rest)} FROM (SELECT *, row_number() OVER "
             f"(PARTITION BY {', '.join(keys)} ORDER BY {order}) AS rn_ FROM {table}) WHERE rn_ = 1)")
+
+
+def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key of a table whose rows are copies wherever they share a key.
+
+    Unlike ``first_by_key`` it never compares the other columns, so the scan reads
+    only those that are used later.
+    """
+    return df.dropDuplicates(keys)

@@ -67,8 +67,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                    .where(F.col("component") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still changed after {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------- traversal
@@ -191,6 +191,8 @@ def minimum_spanning_forest(spark: SparkSession, nodes: DataFrame, edges: DataFr
             best.select(F.col("c").alias("src"), F.col("m.other").alias("dst")))
         comp = checkpoint(spark, comp.join(merge.withColumnRenamed("id", "comp"), "comp")
                           .select("id", F.col("component").alias("comp")))
+    else:
+        raise RuntimeError(f"the spanning forest was not complete after {max_rounds} rounds")
     if chosen is None:
         return edges.limit(0).select("a", "b", "weight")
     return chosen

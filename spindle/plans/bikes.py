@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindle.functions.columns import (haversine_km, hours_of_day, minutes_between, normal_pdf,
                                        seeded_hash)
 from spindle.functions.distributions import t_two_sided_p_udf
-from spindle.operators.dedup import first_by_key, first_by_key_sql
+from spindle.operators.dedup import drop_copies, first_by_key_sql
 from spindle.operators.quantiles import join_null_safe, quantile_columns
 from spindle.operators.resampling import permutation_mean_difference, poisson_bootstrap_lines
 from spindle.sources.tables import read_table
@@ -24,7 +24,7 @@ SEED = 42
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_by_key(read_table(spark, data_dir, "bike_trips"), ["trip_id"])
+    return drop_copies(read_table(spark, data_dir, "bike_trips"), ["trip_id"])
 
 
 def _durations(spark: SparkSession, data_dir: str) -> DataFrame:

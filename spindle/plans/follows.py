@@ -11,7 +11,7 @@ all run on G.
 from __future__ import annotations
 
 from pyspark.ml.clustering import PowerIterationClustering
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.operators import graph as gr
@@ -404,10 +404,32 @@ def spectral_clusters(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
     return pic.assignClusters(half).select(F.col("id").alias("user_id"), "cluster")
 
 
-def modularity_communities(spark: SparkSession, data_dir: str, max_rounds: int = 20) -> DataFrame:
-    """Greedy modularity merging, re-aimed to parallel rounds: each community
-    picks the neighbouring community with the largest positive modularity
-    gain; mutually chosen pairs merge; rounds repeat until no pair gains.
+def merge_step(links: DataFrame, shares: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """(gains, moves) of one round of greedy merging between communities.
+
+    ``links`` (cs, cd, w) holds each linked pair's share of all edge ends in both
+    directions, ``shares`` (c, a) each community's. A seeded hash makes half of
+    the communities join their best neighbour, if that one stays. Those joining
+    the same neighbour are taken best first while each still raises modularity
+    beside the ones before it.
+    """
+    gains = (links.join(shares.select(F.col("c").alias("cs"), F.col("a").alias("as_")), "cs")
+             .join(shares.select(F.col("c").alias("cd"), F.col("a").alias("ad")), "cd")
+             .select("cs", "cd", "as_", (2.0 * F.col("w") - 2.0 * F.col("as_") * F.col("ad")).alias("dq"))
+             .where(F.col("dq") > 1e-12))
+    best = (gains.groupBy("cs").agg(F.max(F.struct("dq", (-F.col("cd")).alias("neg"), "as_")).alias("m"))
+            .select("cs", (-F.col("m.neg")).alias("to"), "m.dq", "m.as_"))
+    joins = lambda c: F.pmod(F.xxhash64(F.lit(turn), F.col(c)), F.lit(2)) == 1
+    earlier = Window.partitionBy("to").orderBy(F.desc("dq"), "cs").rowsBetween(Window.unboundedPreceding, -1)
+    moves = (best.where(joins("cs") & ~joins("to"))
+             .withColumn("before", F.coalesce(F.sum("as_").over(earlier), F.lit(0.0)))
+             .where(F.col("dq") > 2.0 * F.col("as_") * F.col("before")).select("cs", "to"))
+    return gains, moves
+
+
+def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy modularity merging in parallel rounds (see ``merge_step``), carried
+    on over the graph of communities until no merge of two raises modularity.
     Returns (user_id, community, modularity) with the final modularity."""
     nodes, g = _materialised_graph(spark, data_dir)
     m2 = g.count()
@@ -416,27 +438,23 @@ def modularity_communities(spark: SparkSession, data_dir: str, max_rounds: int =
                             F.lit(0.0).alias("modularity"))
     deg = gr.checkpoint(spark, gr.degrees(nodes, g))
     comm = gr.checkpoint(spark, nodes.select("id", F.col("id").alias("c")))
-    for _ in range(max_rounds):
-        cs = comm.select(F.col("id").alias("src"), F.col("c").alias("cs"))
-        cd = comm.select(F.col("id").alias("dst"), F.col("c").alias("cd"))
-        w = (g.join(cs, "src").join(cd, "dst").where(F.col("cs") != F.col("cd"))
-             .groupBy("cs", "cd").agg(F.count(F.lit(1)).alias("w")))
-        w = gr.checkpoint(spark, w)
-        a = gr.checkpoint(spark, deg.join(comm, "id").groupBy("c").agg((F.sum("degree") / float(m2)).alias("a")))
-        gain = (w.join(a.select(F.col("c").alias("cs"), F.col("a").alias("as_")), "cs")
-                .join(a.select(F.col("c").alias("cd"), F.col("a").alias("ad")), "cd")
-                .select("cs", "cd", (2.0 * F.col("w") / m2 - 2.0 * F.col("as_") * F.col("ad")).alias("dq"))
-                .where(F.col("dq") > 0))
-        best = gain.groupBy("cs").agg(F.max(F.struct("dq", (-F.col("cd")).alias("neg"))).alias("m")) \
-                   .select("cs", (-F.col("m.neg")).alias("cd"))
-        best = gr.checkpoint(spark, best)
-        mutual = best.alias("x").join(best.alias("y"), (F.col("x.cs") == F.col("y.cd")) & (F.col("x.cd") == F.col("y.cs"))) \
-                     .select(F.col("x.cs").alias("c"), F.least("x.cs", "x.cd").alias("new"))
-        mutual = gr.checkpoint(spark, mutual)
-        if mutual.limit(1).count() == 0:
-            break
-        comm = gr.checkpoint(spark, comm.join(mutual, "c", "left")
-                             .select("id", F.coalesce("new", "c").alias("c")))
+    links = g.select(F.col("src").alias("cs"), F.col("dst").alias("cd"), F.lit(1.0 / m2).alias("w"))
+    shares = deg.select(F.col("id").alias("c"), (F.col("degree") / float(m2)).alias("a"))
+    turn = 0
+    while True:
+        gains, moves = merge_step(links, shares, turn)
+        moves = gr.checkpoint(spark, moves)
+        turn += 1
+        if moves.isEmpty():
+            if gains.isEmpty():
+                break
+            continue
+        renamed = lambda df, c: (df.join(moves.withColumnRenamed("cs", c), c, "left")
+                                 .withColumn(c, F.coalesce("to", c)).drop("to"))
+        links = gr.checkpoint(spark, renamed(renamed(links, "cs"), "cd").where(F.col("cs") != F.col("cd"))
+                              .groupBy("cs", "cd").agg(F.sum("w").alias("w")))
+        shares = gr.checkpoint(spark, renamed(shares, "c").groupBy("c").agg(F.sum("a").alias("a")))
+        comm = gr.checkpoint(spark, renamed(comm, "c").select("id", "c"))
     cs = comm.select(F.col("id").alias("src"), F.col("c").alias("cs"))
     cd = comm.select(F.col("id").alias("dst"), F.col("c").alias("cd"))
     inside = g.join(cs, "src").join(cd, "dst").where(F.col("cs") == F.col("cd")).count()

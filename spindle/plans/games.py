@@ -306,8 +306,8 @@ def tourney_win_probability(spark: SparkSession, data_dir: str, last_season: int
     fitted.write().overwrite().save(path)
     model = PipelineModel.load(path)
     mean_label = train.agg(F.avg("label").alias("m"))
-    g = _games(spark, data_dir).where((F.col("season") == last_season) & (F.col("day_num") >= first_tourney_day))
-    m = matchup_rows(g, read_table(spark, data_dir, "team_rankings"))
+    season = _games(spark, data_dir).where(F.col("season") == last_season)
+    m = matchup_rows(season, read_table(spark, data_dir, "team_rankings")).where(F.col("day_num") >= first_tourney_day)
     low_wins = F.col("w_team_id") < F.col("l_team_id")
     sign = F.when(low_wins, F.lit(1)).otherwise(F.lit(-1))
     oriented = m.select(

@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindle.functions.columns import seconds_between
 from spindle.sources.tables import read_table
 
 WINDOW = 200
@@ -163,8 +164,7 @@ def load_lag_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _series(spark, data_dir)
     prev_mw = F.lag("mw").over(_by_time())
     prev_ts = F.lag("ts").over(_by_time())
-    gap = ((F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(prev_ts.cast("timestamp")))
-           / 3600000000).cast("bigint")
+    gap = (seconds_between(prev_ts, F.col("ts")) / 3600).cast("bigint")
     return s.select("zone", "ts", "mw", (F.col("mw") - prev_mw).alias("diff"), gap.alias("gap_hours"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.columns import seeded_uniform, split_literal
+from spindle.operators.dedup import first_by_key
 from spindle.operators.ranking import page, rank_average
 from spindle.operators.upsert import latest_per_key, upsert_into_folder
 from spindle.sources.files import text_sink
@@ -32,12 +33,8 @@ def rating_events(ratings: DataFrame) -> DataFrame:
     depend on load order. The aggregation on ``rating_id`` (a uniform key, no
     skew) runs with map-side partial aggregation.
     """
-    best = F.min(F.struct(*[F.col(c) for c in EVENT_FIELDS])).alias("_e")
-    return (ratings.where(F.col("rating").isNotNull())
-            .groupBy("rating_id").agg(best)
-            .select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS[:2]],
-                    F.col("_e.rating").alias("rating"), "rating_id",
-                    F.col("_e.rated_at").alias("rated_at")))
+    known = ratings.where(F.col("rating").isNotNull()).select("rating_id", *EVENT_FIELDS)
+    return first_by_key(known, ["rating_id"]).select("user_id", "movie_id", "rating", "rating_id", "rated_at")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,10 @@ from spindle.operators.ranking import top_k
 from spindle.sources.files import csv_sink, partitioned_sink
 from spindle.sources.tables import read_table
 
-POST_FIELDS = ["user_id", "tweet_time", "text"]
-
 
 def distinct_posts(tweets: DataFrame) -> DataFrame:
-    """One row per tweet_id. Copies are expected to be identical; should they
-    differ, the smallest (user_id, tweet_time, text) row is kept."""
-    best = F.min(F.struct(*[F.col(c) for c in POST_FIELDS])).alias("_p")
-    return (tweets.groupBy("tweet_id").agg(best)
-            .select("tweet_id", *[F.col(f"_p.{c}").alias(c) for c in POST_FIELDS]))
+    """One row per tweet_id; rows that share one are copies."""
+    return tweets.dropDuplicates(["tweet_id"])
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:

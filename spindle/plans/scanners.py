@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.models.evaluation import accuracy, classification_report, weighted_f1
-from spindle.operators.dedup import first_by_key, first_by_key_sql
+from spindle.operators.dedup import drop_copies, first_by_key_sql
 from spindle.operators.itemsets import frequent_itemsets
 from spindle.operators.quantiles import quantile_columns
 from spindle.operators.sampling import (random_split, sample_per_class, stratified_folds,
@@ -42,7 +42,7 @@ PACKET_BORDERS = [-1, 5, 10, 25, 50, 100, 1000, 10000, 100000, 1000000, 10000000
 
 
 def _scanners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_by_key(read_table(spark, data_dir, "scans"), ["scanner_id"])
+    return drop_copies(read_table(spark, data_dir, "scans"), ["scanner_id"])
 
 
 def port_basket(c: str = "ports_scanned_str"):

@@ -189,3 +189,39 @@ def test_parse_bootstrap_and_row_index(spark):
     assert idx[0] == 1
     b = sample_bootstrap(rows, "id", 50, 42).groupBy("rep").agg(F.sum("weight").alias("w")).toPandas()
     assert abs(b.w.mean() - 101) < 10
+
+
+def test_times_without_zone_ignore_the_session_zone(spark):
+    from spindle.functions.columns import minutes_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks go forward between the two times
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2023-03-12 01:30:00' a, timestamp_ntz'2023-03-12 03:30:00' b")
+        assert row.select(minutes_between(row.a, row.b), minutes_between(row.b, row.a)).first()[:] == (120.0, -120.0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_row_ids_tell_where_nulls_stand(spark):
+    from spindle.plans.expression import row_id
+
+    rows = spark.createDataFrame([("p", 1.0, None), ("p", None, 1.0)], "probe string, br_a double, br_b double")
+    assert rows.select(row_id(["br_a", "br_b"])).distinct().count() == 2
+
+
+def test_tied_neighbours_come_in_id_order(spark):
+    from spindle.plans.vectors import knn_join
+
+    stored = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(60, 0, -1)], "vec_id long, v array<double>").coalesce(1)
+    queries = spark.createDataFrame([(0, [0.0, 0.0])], "vec_id long, v array<double>")
+    assert [r["neighbor_id"] for r in knn_join(spark, queries, stored, 5).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_communities_join_their_best_neighbour(spark):
+    from spindle.plans.follows import merge_step
+
+    links = spark.createDataFrame([(1, 2, 0.2), (2, 1, 0.2), (2, 3, 0.1), (3, 2, 0.1), (3, 4, 0.2), (4, 3, 0.2)], "cs long, cd long, w double")
+    shares = spark.createDataFrame([(1, 0.2), (2, 0.3), (3, 0.3), (4, 0.2)], "c long, a double")
+    moves = {(r["cs"], r["to"]) for turn in range(8) for r in merge_step(links, shares, turn)[1].collect()}
+    assert moves <= {(1, 2), (2, 1), (3, 4), (4, 3)} and moves
