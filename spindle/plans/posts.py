@@ -268,3 +268,15 @@ SELECT tweet_id,
               THEN try_strptime(tweet_time, '%Y-%m-%dT%H:%M:%SZ') END AS posted_at
 FROM posts
 """
+
+
+def tweet_word_frequency(spark: SparkSession, data_dir: str, word: str = "#riverstrong") -> DataFrame:
+    """How often ``word`` stands between single spaces in each post, case and punctuation included."""
+    pieces = F.split("text", " ", -1)
+    return _texts(spark, data_dir).select("tweet_id", "user_id", F.size(F.filter(pieces, lambda p: p == word)).cast("bigint").alias("occurrences"))
+
+
+TWEET_WORD_FREQUENCY_SQL = f"""
+WITH {POSTS_CTE}
+SELECT tweet_id, user_id, len(list_filter(string_split(text, ' '), lambda p: p = '#riverstrong')) AS occurrences FROM texts
+"""

@@ -225,3 +225,13 @@ def test_communities_join_their_best_neighbour(spark):
     shares = spark.createDataFrame([(1, 0.2), (2, 0.3), (3, 0.3), (4, 0.2)], "c long, a double")
     moves = {(r["cs"], r["to"]) for turn in range(8) for r in merge_step(links, shares, turn)[1].collect()}
     assert moves <= {(1, 2), (2, 1), (3, 4), (4, 3)} and moves
+
+
+def test_missing_profile_counts_nulls_and_nan(spark):
+    from spindle.plans.quality import missing_profile
+
+    rows = [(1.0, "", None), (float("nan"), None, [None]), (None, "x", [])]
+    found = missing_profile(spark.createDataFrame(rows, "a double, b string, c array<int>"), "t").collect()
+    assert [tuple(r)[:4] for r in found] == [("t", "a", 3, 2), ("t", "b", 3, 1), ("t", "c", 3, 1)]
+    empty = missing_profile(spark.createDataFrame([], "a double"), "t").collect()
+    assert [tuple(r) for r in empty] == [("t", "a", 0, 0, None)]
