@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         import tempfile
         root = os.path.join(tempfile.gettempdir(), "spindle-checkpoints")
