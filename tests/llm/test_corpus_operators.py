@@ -19,12 +19,6 @@ from spindle.llm.components import connected_components
 SCHEMA = "doc_id long, text string, source string, lang string, _id string, _text int, _group int, shard int, component long"
 
 
-@pytest.fixture(scope="module", autouse=True)
-def workers_find_the_library():
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    os.environ["PYTHONPATH"] = root + os.pathsep + os.environ.get("PYTHONPATH", "")
-
-
 def random_texts() -> list:
     draw = random.Random(5)
     words = [f"{a}{b}" for a in ("ka", "Lo", "mi", "é") for b in ("ra", "tu", "SE", "n")]
