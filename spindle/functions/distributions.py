@@ -8,40 +8,33 @@ where a plan needs them as columns.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """Continued fraction 1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta
+    function. It is evaluated from its last term inward, with twice as many terms
+    each time until the value settles."""
+
+    def value(terms: int) -> float:
+        rest = 1.0
+        for n in range(terms, 0, -1):
+            m = n // 2
+            if n % 2:
+                d = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+            else:
+                d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+            rest = 1.0 + d / rest
+        return 1.0 / rest
+
+    terms, found = 64, value(32)
+    while not math.isclose(found, last := value(terms), rel_tol=1e-12):
+        terms, found = 2 * terms, last
+    return last
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -53,8 +46,8 @@ def betainc(a: float, b: float, x: float) -> float:
     lbt = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
            + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+        return math.exp(lbt) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(lbt) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
@@ -78,36 +71,12 @@ def normal_cdf(z: float) -> float:
 
 
 def normal_quantile(p: float) -> float:
-    """Inverse standard normal CDF (Acklam's rational approximation refined by
-    one Newton step)."""
+    """Inverse standard normal CDF."""
     if p <= 0.0:
         return -math.inf
     if p >= 1.0:
         return math.inf
-    a = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
-         1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00]
-    b = [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
-         6.680131188771972e+01, -1.328068155288572e+01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
-         -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00]
-    lo = 0.02425
-    if p < lo:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p > 1 - lo:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    else:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
-            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    e = normal_cdf(x) - p
-    u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-    return x - u / (1 + x * u / 2)
+    return NormalDist().inv_cdf(p)
 
 
 def t_quantile(p: float, df: float) -> float:
@@ -157,14 +126,3 @@ def tukey_p(q: float, k: int, df: float) -> float:
 def t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([t_two_sided_p(a, b) if pd.notna(a) and pd.notna(b) else None
                       for a, b in zip(t, df)], dtype="float64")
-
-
-@F.pandas_udf(T.DoubleType())
-def f_upper_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return pd.Series([f_upper_p(a, b, c) if pd.notna(a) and pd.notna(b) and pd.notna(c) else None
-                      for a, b, c in zip(f, d1, d2)], dtype="float64")
-
-
-@F.pandas_udf(T.DoubleType())
-def normal_quantile_udf(p: pd.Series) -> pd.Series:
-    return pd.Series([normal_quantile(x) if pd.notna(x) else None for x in p], dtype="float64")

@@ -16,7 +16,7 @@ from spindle.functions.columns import (haversine_km, hours_of_day, minutes_betwe
 from spindle.functions.distributions import t_two_sided_p_udf
 from spindle.operators.dedup import drop_copies, first_by_key_sql
 from spindle.operators.quantiles import join_null_safe, quantile_columns
-from spindle.operators.resampling import permutation_mean_difference, poisson_bootstrap_lines
+from spindle.operators.resampling import bootstrap_lines, permutation_mean_difference
 from spindle.sources.tables import read_table
 
 TRIP_COLS = ["sdate", "edate", "sstation", "estation", "bikeno", "client"]
@@ -349,7 +349,7 @@ def duration_bootstrap_slope(spark: SparkSession, data_dir: str, replicates: int
                              seed: int = SEED) -> DataFrame:
     """Bootstrap spread of the least-squares line of duration on distance."""
     j = bike_trip_distances(spark, data_dir).where(F.col("distance_km").isNotNull())
-    return poisson_bootstrap_lines(j, "trip_id", "distance_km", "duration_min", replicates, seed)
+    return bootstrap_lines(j, "trip_id", "distance_km", "duration_min", replicates, seed)
 
 
 # ---------------------------------------------------------------- sample against population

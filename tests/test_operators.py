@@ -13,7 +13,7 @@ from spindle.operators.dedup import first_by_key
 from spindle.operators.itemsets import frequent_itemsets
 from spindle.operators.quantiles import quantile_columns
 from spindle.operators.ranking import page, rank_average, top_k_per_group_salted
-from spindle.operators.resampling import permutation_mean_difference, poisson_bootstrap_lines
+from spindle.operators.resampling import bootstrap_lines, permutation_mean_difference
 from spindle.operators.sampling import sample_per_class, stratified_folds, stratified_split
 from spindle.operators.timeseries import expanding_prior_means, join_asof
 from spindle.operators.upsert import latest_per_key, upsert
@@ -137,8 +137,9 @@ def test_permutation_and_bootstrap(spark):
     df = spark.createDataFrame(pd.DataFrame({"k": np.arange(400), "g": g, "x": x, "y": y}))
     r = permutation_mean_difference(df, "k", "g", "y", 200, 42).first()
     assert math.isclose(r.observed, y[150:].mean() - y[:150].mean())
-    assert 0.0 <= r.p_value <= 1.0
-    b = {row.coefficient: row for row in poisson_bootstrap_lines(df, "k", "x", "y", 300, 42).collect()}
+    shuffled = [rng.permutation(y) for _ in range(2000)]
+    assert abs(r.p_value - np.mean([s[150:].mean() - s[:150].mean() <= r.observed for s in shuffled])) < 0.1
+    b = {row.coefficient: row for row in bootstrap_lines(df, "k", "x", "y", 300, 42).collect()}
     slope, intercept = np.polyfit(x, y, 1)
     assert math.isclose(b["slope"].estimate, slope, rel_tol=1e-9)
     boots = []
@@ -148,10 +149,28 @@ def test_permutation_and_bootstrap(spark):
     assert abs(b["slope"].sd - np.std(boots)) < 0.25 * np.std(boots)
 
 
+def test_relabelling_keeps_group_sizes_over_many_buckets(spark, monkeypatch):
+    from spindle.operators import resampling
+
+    monkeypatch.setattr(resampling, "BUCKET_ROWS", 7)
+    df = spark.range(100).select("id", F.lit(1.0).alias("one"), F.col("id").cast("double").alias("x"))
+    for replacement in (False, True):
+        sums = resampling.replicate_sums(df, "id", ["one", "x"], 100, 30, 400, 42, replacement).toPandas()
+        assert len(sums) == 400 and set(sums["one"]) == {30.0}
+        assert abs(sums["x"].mean() - 30 * 49.5) < 40
+        want = np.sqrt(30 * 833.25 * (1 if replacement else 70 / 99))
+        assert abs(sums["x"].std() - want) < 0.15 * want
+    # A known case: all relabellings of equal values have the same difference.
+    same = spark.range(40).select("id", (F.col("id") % 2).alias("g"), F.lit(5.0).alias("y"))
+    assert permutation_mean_difference(same, "id", "g", "y", 50, 42).first()[:] == (0.0, 50, 1.0)
+    assert permutation_mean_difference(same.where("g = 0"), "id", "g", "y", 50, 42).first()[:] == (None, 50, None)
+
+
 def test_distribution_tails():
     assert math.isclose(t_two_sided_p(2.0, 10), 0.07338803, rel_tol=1e-5)
     # Reference value from numerical integration of the F(4, 20) density.
     assert math.isclose(f_upper_p(3.0, 4, 20), 0.043203, rel_tol=1e-4)
+    assert math.isclose(t_two_sided_p(1.96, 1e7), 0.0499958, rel_tol=1e-4)
     assert math.isclose(normal_quantile(0.975), 1.959964, rel_tol=1e-6)
     # Studentized range: 3 means, 20 df, q = 3.578 is the 5% point.
     assert abs(tukey_p(3.578, 3, 20) - 0.05) < 0.003
