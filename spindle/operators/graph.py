@@ -17,17 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.session import scratch_path
-
-
-def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table under the shared checkpoint folder and
-    read it back: the lineage is cut, a lost executor only re-reads the table,
-    and later joins see the table's real size (so small iteration states can
-    be broadcast)."""
-    path = scratch_path(spark, "iter")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from spindle.session import checkpoint
 
 
 def undirected(edges: DataFrame) -> DataFrame:

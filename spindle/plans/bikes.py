@@ -15,7 +15,7 @@ from spindle.functions.columns import (haversine_km, hours_of_day, minutes_betwe
                                        seeded_hash)
 from spindle.functions.distributions import t_two_sided_p_udf
 from spindle.operators.dedup import drop_copies, first_by_key_sql
-from spindle.operators.quantiles import join_null_safe, quantile_columns
+from spindle.operators.quantiles import join_null_safe, moments, quantiles_of_counts, value_counts
 from spindle.operators.resampling import bootstrap_lines, permutation_mean_difference
 from spindle.sources.tables import read_table
 
@@ -205,17 +205,14 @@ STATION_NAME_PATTERNS_SQL = "\nUNION ALL\n".join(
 def box_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier count per group (NULL
     group kept)."""
-    q = quantile_columns(df, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = value_counts(df, by, value)
+    q = quantiles_of_counts(counts, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
-    j = join_null_safe(df.select(*by, value), q, by)
-    v = F.col(value)
-    return (j.groupBy(*by).agg(
-        F.count(v).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count(F.when((v < F.col("_lo")) | (v > F.col("_hi")), 1)).alias("outliers")))
+    v, low, high = F.col("_v"), F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    return join_null_safe(counts, q, by).groupBy(*by, "q1", "median", "q3").agg(
+        F.sum("_c").alias("n"), F.min(F.when(v >= low, v)).alias("lower_whisker"),
+        F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.sum(F.when((v < low) | (v > high), F.col("_c")).otherwise(0)).alias("outliers"))
 
 
 def trip_duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,18 +243,17 @@ def kernel_density(df: DataFrame, by: list[str], x: str, grid: list[float], adju
     the distinct values only, so the work is bounded by the number of
     distinct values, not by the number of rows.
     """
-    q = quantile_columns(df, by, x, {"_q1": 0.25, "_q3": 0.75})
-    mom = df.where(F.col(x).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                                                          F.stddev_samp(x).alias("_sd"))
-    bw = join_null_safe(mom, q, by).withColumn(
-        "bandwidth", F.lit(adjust * 0.9) * F.least(F.col("_sd"), (F.col("_q3") - F.col("_q1")) / 1.34)
+    counts = value_counts(df, by, x)
+    q = quantiles_of_counts(counts, by, {"_q1": 0.25, "_q3": 0.75})
+    sd = F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
+    bw = join_null_safe(moments(counts, by), q, by).withColumn(
+        "bandwidth", F.lit(adjust * 0.9) * F.least(sd, (F.col("_q3") - F.col("_q1")) / 1.34)
         * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    distinct = df.where(F.col(x).isNotNull()).groupBy(*by, x).agg(F.count(F.lit(1)).alias("_c"))
-    j = join_null_safe(distinct, bw.select(*by, "_n", "bandwidth"), by)
+    j = join_null_safe(counts, bw.select(*by, "_n", "bandwidth"), by)
     g = F.explode(F.array(*[F.lit(float(v)) for v in grid])).alias("grid")
-    pts = j.select(*by, x, "_c", "_n", "bandwidth", g)
+    pts = j.select(*by, "_v", "_c", "_n", "bandwidth", g)
     h = F.col("bandwidth")
-    k = F.when(h > 0, F.col("_c") * normal_pdf((F.col("grid") - F.col(x)) / h))
+    k = F.when(h > 0, F.col("_c") * normal_pdf((F.col("grid") - F.col("_v")) / h))
     return (pts.groupBy(*by, "grid", "bandwidth", "_n")
             .agg(F.sum(k).alias("_s"))
             .select(*by, "grid", (F.col("_s") / (F.col("_n") * h)).alias("density"), "bandwidth"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.text import normalize_text
 from spindle.operators.sampling import random_split
+from spindle.session import cached
 from spindle.sources.tables import read_table
 
 SEED = 42
@@ -34,7 +35,7 @@ def sentiment_text_classifier(spark: SparkSession, data_dir: str, target: str =
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(target).cast("double").alias("label"))
     d = (docs.join(labels, "doc_id").where(F.col("label").isNotNull() & F.col("text").isNotNull())
          .withColumn("clean", normalize_text(F.col("text"))))
-    d = random_split(d, "doc_id", [("train", 4.0), ("test", 1.0)], SEED).persist()
+    d = cached(spark, random_split(d, "doc_id", [("train", 4.0), ("test", 1.0)], SEED))
     model = text_classifier_pipeline().fit(d.where(F.col("part") == "train"))
     p = model.transform(d.where(F.col("part") == "test"))
     return p.select("doc_id", F.col("label").cast("int").alias("label"),

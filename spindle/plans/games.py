@@ -23,7 +23,7 @@ from spindle.functions.columns import seeded_uniform
 from spindle.models.ridge import cv_ridge_logistic, one_se_choice
 from spindle.operators.ranking import rank_average
 from spindle.operators.timeseries import expanding_prior_means, join_asof
-from spindle.session import scratch_path
+from spindle.session import cached, scratch_path
 from spindle.sources.files import csv_sink
 from spindle.sources.tables import BOX_STATS, read_table
 
@@ -269,24 +269,14 @@ def seeded_hash_fold():
     return F.xxhash64(F.lit(SEED), *[F.col(c) for c in ["season", "day_num", "team_a", "team_b"]])
 
 
-_CV_CACHE: dict = {}
-
-
 def _past_pairs(spark: SparkSession, data_dir: str, last_season: int) -> DataFrame:
-    return symmetric_training_pairs(spark, data_dir).where(F.col("season") < last_season).persist()
-
-
-def _ridge_cv_cached(spark: SparkSession, data_dir: str, last_season: int, train: DataFrame):
-    key = (spark.sparkContext.applicationId, data_dir, last_season)
-    if key not in _CV_CACHE:
-        _CV_CACHE[key] = ridge_cv(spark, train)
-    return _CV_CACHE[key]
+    return cached(spark, symmetric_training_pairs(spark, data_dir).where(F.col("season") < last_season))
 
 
 def ridge_lambda_path(spark: SparkSession, data_dir: str, last_season: int = 2024) -> DataFrame:
     """Cross-validated log loss along the ridge path with the best and the
     one-standard-error choices flagged."""
-    rows, _ = _ridge_cv_cached(spark, data_dir, last_season, _past_pairs(spark, data_dir, last_season))
+    rows, _ = ridge_cv(spark, _past_pairs(spark, data_dir, last_season))
     return spark.createDataFrame(rows, "lambda double, mean_log_loss double, std_error double, "
                                        "best boolean, chosen boolean")
 
@@ -298,7 +288,7 @@ def tourney_win_probability(spark: SparkSession, data_dir: str, last_season: int
     reloaded, then scored on the last season's tournament games oriented as
     lower id versus higher id. Incomplete games get the training label mean."""
     train = _past_pairs(spark, data_dir, last_season)
-    _, lam = _ridge_cv_cached(spark, data_dir, last_season, train)
+    _, lam = ridge_cv(spark, train)
     pipe, lr = _win_pipeline()
     lr.setRegParam(lam)
     fitted = pipe.fit(train.withColumn("label", F.col("label").cast("double")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.distributions import f_upper_p, normal_quantile, t_quantile, tukey_p
-from spindle.operators.quantiles import join_null_safe, quantile_columns
+from spindle.operators.quantiles import join_null_safe, moments, quantiles_of_counts, value_counts
 from spindle.sources.tables import read_table
 
 TERMS = ["A", "B", "block", "A:B"]
@@ -167,18 +167,18 @@ def order_price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_summary(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """n, five-number summary (interpolated), scaled MAD, mean, sample
     deviation, skew g1((n-1)/n)^1.5 and kurtosis (g2+3)((n-1)/n)^2 - 3."""
-    v = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("x"))
-    q = quantile_columns(v, by, "x", {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0})
-    dev = join_null_safe(v, q.select(*by, "median"), by).select(*by, F.abs(F.col("x") - F.col("median")).alias("d"))
-    mad = quantile_columns(dev, by, "d", {"_mad": 0.5})
-    mom = v.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
-                             F.stddev_samp("x").alias("sd"), F.skewness("x").alias("_g1"),
-                             F.kurtosis("x").alias("_g2"))
-    j = join_null_safe(join_null_safe(mom, q, by), mad, by)
-    r = (F.col("n") - 1) / F.col("n")
-    return j.select(*by, "n", "min", "q1", "median", "q3", "max", (F.col("_mad") * 1.4826).alias("mad"),
-                    "mean", "sd", (F.col("_g1") * F.pow(r, 1.5)).alias("skew"),
-                    ((F.col("_g2") + 3) * F.pow(r, 2) - 3).alias("kurtosis"))
+    counts = value_counts(df, by, value)
+    q = quantiles_of_counts(counts, by, {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0})
+    off = join_null_safe(counts, q.select(*by, "median"), by).select(*by, F.abs(F.col("_v") - F.col("median")).alias("d"), "_c")
+    mad = quantiles_of_counts(value_counts(off, by, "d", F.col("_c")), by, {"_mad": 0.5})
+    j = join_null_safe(join_null_safe(moments(counts, by), q, by), mad, by)
+    n, varies = F.col("_n"), F.col("_m2") > 0
+    r = (n - 1) / n
+    g1 = F.when(varies, F.sqrt(n) * F.col("_m3") / F.pow(F.col("_m2"), 1.5))
+    g2 = F.when(varies, n * F.col("_m4") / F.pow(F.col("_m2"), 2) - 3)
+    return j.select(*by, n.alias("n"), "min", "q1", "median", "q3", "max", (F.col("_mad") * 1.4826).alias("mad"),
+                    F.col("_mean").alias("mean"), F.when(n > 1, F.sqrt(F.col("_m2") / (n - 1))).alias("sd"),
+                    (g1 * F.pow(r, 1.5)).alias("skew"), ((g2 + 3) * F.pow(r, 2) - 3).alias("kurtosis"))
 
 
 def price_robust_summary(spark: SparkSession, data_dir: str) -> DataFrame:

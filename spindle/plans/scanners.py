@@ -30,7 +30,7 @@ from spindle.operators.itemsets import frequent_itemsets
 from spindle.operators.quantiles import quantile_columns
 from spindle.operators.sampling import (random_split, sample_per_class, stratified_folds,
                                         stratified_split)
-from spindle.session import scratch_path
+from spindle.session import cached, checkpoint, scratch_path
 from spindle.sources.files import csv_sink, json_sink
 from spindle.sources.tables import read_table
 
@@ -335,6 +335,7 @@ def _fit_predict(est, spark: SparkSession, data_dir: str, scaled: bool = True) -
     d = _scaled(d) if scaled else d.withColumn("features", F.col("raw"))
     d = d.persist()
     model = est.fit(d.where(F.col("part") == "train"))
+    d.unpersist()
     return model.transform(d.where(F.col("part") == "test"))
 
 
@@ -376,6 +377,7 @@ def mirai_mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 512,
     models = fit_in_parallel(ests, fit_rows, threads=4)
     scores = [m.transform(hold).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
               for m in models]
+    d.unpersist()
     best = max(range(len(models)), key=lambda i: (scores[i], -iterations[i]))
     return _prob_output(models[best].transform(d.where(F.col("part") == "test")))
 
@@ -424,13 +426,14 @@ def mirai_rbf_svm(spark: SparkSession, data_dir: str, n_features: int = 200) ->
     d = d.join(F.broadcast(weights), "label", "left").persist()
     svm = LinearSVC(featuresCol="rff", labelCol="label", weightCol="w", regParam=0.01, maxIter=50)
     model = svm.fit(d.where(F.col("part") == "train"))
+    d.unpersist()
     return _margin_output(model.transform(d.where(F.col("part") == "test")))
 
 
 def mirai_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard majority vote of logistic regression, Gaussian naive Bayes and a
     depth-5 tree fitted on the same training rows."""
-    d = _scaled(_labelled(spark, data_dir)).persist()
+    d = cached(spark, _scaled(_labelled(spark, data_dir)))
     train, test = d.where(F.col("part") == "train"), d.where(F.col("part") == "test")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100,
                             predictionCol="p_lr", probabilityCol="pr_lr", rawPredictionCol="r_lr").fit(train)
@@ -481,7 +484,6 @@ def scan_batch_perceptron(spark: SparkSession, data_dir: str, epochs: int = 10)
 
 TREE_DEPTHS = list(range(2, 12))
 TREE_MIN_INSTANCES = list(range(2, 7))
-_GRID_CACHE: dict = {}
 
 
 ROWS_PER_PARTITION = 250_000
@@ -528,10 +530,8 @@ def _tree_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]
 
 
 def _tree_grid(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key in _GRID_CACHE:
-        return _GRID_CACHE[key]
     data, labels = _tree_data(spark, data_dir)
+    data = checkpoint(spark, data)
     parts = partitions_for(data.count())
     train = data.where(F.col("part") == "train").repartition(parts).persist()
     valid = data.where(F.col("part") == "valid").repartition(parts).persist()
@@ -545,9 +545,9 @@ def _tree_grid(spark: SparkSession, data_dir: str):
     scores = {(r["setting"], r["split"]): float(r["f1"]) for r in f1}
     rows = [(d, m, scores[(i, "train")], scores[(i, "valid")]) for i, (d, m) in enumerate(settings)]
     best = min(range(len(rows)), key=lambda i: (-rows[i][3], rows[i][0], rows[i][1]))
-    result = (rows, best, models[best], train, labels)
-    _GRID_CACHE[key] = result
-    return result
+    train.unpersist()
+    valid.unpersist()
+    return rows, best, models[best], train, labels
 
 
 def mirai_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -620,6 +620,7 @@ def mirai_cross_validate(spark: SparkSession, data_dir: str, folds: int = 10) ->
     s = stratified_folds(s, "mirai", "scanner_id", folds, SEED)
     s = s.select("scanner_id", "fold", F.col("mirai").cast("string").alias("mirai_label"),
                  array_to_vector(F.array(*[F.col(c).cast("double") for c in NUMERIC])).alias("features"))
+    s = checkpoint(spark, s)
     s = s.repartition(partitions_for(s.count())).persist()
     jobs = []
     for k in range(folds):

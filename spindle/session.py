@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for intermediate tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back: the lineage is cut, a lost executor only re-reads the table,
+    and later joins see the table's real size (so small iteration states can
+    be broadcast)."""
+    path = scratch_path(spark, "iter")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cached(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` that Spark also keeps in memory, for models that read it
+    many times. ``persist`` alone recognises a table by its path and would answer from
+    the old rows after the table has changed."""
+    return checkpoint(spark, df).persist()

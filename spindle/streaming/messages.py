@@ -14,6 +14,8 @@ nor loses rows.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,11 @@ MESSAGE_SCHEMA = T.StructType([
 
 OUTPUT_COLUMNS = ["id", "created_at", "user_name", "location", "text"]
 
+# Options of the CSV sink that keep every value as it is. Sanitised values are ASCII, so
+# the sign for NULL cannot be one of them.
+CSV_OPTIONS = {"header": True, "nullValue": "\u2205", "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def ascii_only(c: Column) -> Column:
     return F.regexp_replace(c, r"[^\x00-\x7F]", "")
@@ -120,9 +127,9 @@ def _written_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFra
     return ids.where(F.col("batch") < batch_id).select("id")
 
 
-def _fan_out(spark: SparkSession, out_dir: str, max_rows: int):
+def _fan_out(spark: SparkSession, out_dir: str, max_rows: int, full: threading.Event):
     """foreachBatch body: new accepted ids only, within the remaining budget,
-    written idempotently under this batch's id."""
+    written idempotently under this batch's id. Sets ``full`` when the budget is used up."""
     def run(batch: DataFrame, batch_id: int) -> None:
         seen = _written_before(spark, out_dir, batch_id)
         done = 0 if seen is None else seen.count()
@@ -132,13 +139,16 @@ def _fan_out(spark: SparkSession, out_dir: str, max_rows: int):
             rows = rows.join(seen, "id", "left_anti")
         left = max_rows - done
         if left <= 0:
+            full.set()
             return
         rows = rows.orderBy("seq").limit(left).persist()
         tag = f"batch={batch_id}"
         rows.select("payload").write.mode("overwrite").text(f"{out_dir}/raw/{tag}")
-        rows.select(*OUTPUT_COLUMNS).write.mode("overwrite").option("header", True).csv(f"{out_dir}/csv/{tag}")
+        rows.select(*OUTPUT_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/csv/{tag}")
         rows.select("text").write.mode("overwrite").text(f"{out_dir}/text/{tag}")
         rows.select("id").write.mode("overwrite").parquet(f"{out_dir}/ids/{tag}")
+        if rows.count() == left:
+            full.set()
         rows.unpersist()
     return run
 
@@ -146,21 +156,24 @@ def _fan_out(spark: SparkSession, out_dir: str, max_rows: int):
 def capture_stream(spark: SparkSession, source_dir: str, out_dir: str, max_rows: int = 300,
                    checkpoint: str | None = None, file_glob: str = "*.parquet") -> None:
     """Run the capture over the Parquet files of (seq, arrived_at, payload)
-    in ``source_dir`` matching ``file_glob``, until the available input is
-    consumed."""
+    in ``source_dir`` matching ``file_glob``, one file a batch, until ``max_rows``
+    messages are kept or the available input is consumed."""
+    full = threading.Event()
     src = (spark.readStream.schema(SCHEMAS["tweet_stream"]).option("pathGlobFilter", file_glob)
-           .parquet(source_dir))
+           .option("maxFilesPerTrigger", 1).parquet(source_dir))
     acc = accepted_messages(src)
-    q = (acc.writeStream.foreachBatch(_fan_out(spark, out_dir, max_rows))
+    q = (acc.writeStream.foreachBatch(_fan_out(spark, out_dir, max_rows, full))
          .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).start())
-    q.awaitTermination()
+    while not q.awaitTermination(1):
+        if full.is_set():
+            q.stop()
 
 
 def read_capture(spark: SparkSession, out_dir: str) -> DataFrame:
     """The sanitised rows written by :func:`capture_stream` (CSV sink)."""
     schema = "id bigint, created_at string, user_name string, location string, text string"
-    return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/csv")
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{out_dir}/csv")
 
 
 def stream_keyword_capture(spark: SparkSession, data_dir: str, max_rows: int = 300,

@@ -1,6 +1,7 @@
 """Job-level checks on the given tables: laws of the model jobs, known
 answers and brute-force cross-checks."""
 
+import json
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spindle.plans import expression, follows, games, load, posts, scanners, vectors
 from spindle.sources.html import table_cells
-from spindle.sources.tables import read_table
+from spindle.sources.tables import SCHEMAS, read_table
 from spindle.streaming import messages
 from tests.support import sf_dir
 
@@ -185,8 +186,33 @@ def test_stream_restart_adds_nothing(spark, tmp_path):
     assert sorted(first.id) == sorted(second.id)
     batch = messages.stream_sanitize_all(spark, data).toPandas().set_index("id")
     assert set(first.id) <= set(batch.index)
-    row = first.iloc[0]
-    assert batch.loc[row.id, "text"] == row.text
+    columns = ["created_at", "user_name", "location", "text"]
+    assert first.set_index("id")[columns].equals(batch.loc[first.id, columns])
+
+
+def test_a_changed_table_gives_new_splits(spark, tmp_path):
+    from spindle.plans.recommend import _splits
+
+    ratings = read_table(spark, sf_dir("sf0.001"), "movie_ratings")
+    path = str(tmp_path / "movie_ratings.parquet")
+    for rows in (50, 80):
+        ratings.orderBy("rating_id").limit(rows).toPandas().to_parquet(path, coerce_timestamps="us")
+        assert sum(part.count() for part in _splits(spark, str(tmp_path))) == rows
+
+
+def test_stream_capture_keeps_odd_values_and_stops_when_full(spark, tmp_path):
+    # Made-up messages with empty, padded, missing and broken-up places.
+    places = ["", "  padded ", None, 'a "b"', "two\nlines", "\\N"]
+    for i in range(12):
+        user = {"id": i, "name": "n", "screen_name": "s", "location": places[i % 6]}
+        payload = json.dumps({"id": i, "created_at": "", "text": "riverrun", "lang": "en", "user": user})
+        rows = spark.createDataFrame([(i, None, payload)], SCHEMAS["tweet_stream"])
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    messages.capture_stream(spark, str(tmp_path / "in"), out, 7)
+    kept = messages.read_capture(spark, out).collect()
+    assert len({r.id for r in kept}) == 7
+    assert all(r.location == places[r.id % 6] and r.created_at == "" for r in kept)
 
 
 def test_boosted_probabilities_beat_class_shares_on_planted_signal(spark):
