@@ -397,11 +397,13 @@ def label_propagation(spark: SparkSession, data_dir: str, seeds: list[int] = CEL
 
 
 def spectral_clusters(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20) -> DataFrame:
-    """Power iteration clustering (Lin and Cohen, 2010) of G into k groups."""
-    _, g = _graph(spark, data_dir)
+    """Power iteration clustering (Lin and Cohen, 2010) of G into k groups. Accounts
+    without a link are in a group of their own, -1."""
+    nodes, g = _graph(spark, data_dir)
     half = g.where(F.col("src") < F.col("dst")).select("src", "dst", F.lit(1.0).alias("weight"))
     pic = PowerIterationClustering(k=k, maxIter=max_iter, weightCol="weight", initMode="degree")
-    return pic.assignClusters(half).select(F.col("id").alias("user_id"), "cluster")
+    return (nodes.select("id").join(pic.assignClusters(half), "id", "left")
+            .select(F.col("id").alias("user_id"), F.coalesce("cluster", F.lit(-1)).alias("cluster")))
 
 
 def merge_step(links: DataFrame, shares: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:

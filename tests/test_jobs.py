@@ -190,6 +190,12 @@ def test_stream_restart_adds_nothing(spark, tmp_path):
     assert first.set_index("id")[columns].equals(batch.loc[first.id, columns])
 
 
+def test_every_account_has_a_spectral_cluster(spark):
+    found = follows.spectral_clusters(spark, sf_dir("sf0.001")).toPandas()
+    nodes = follows._graph(spark, sf_dir("sf0.001"))[0]
+    assert found.user_id.is_unique and len(found) == nodes.count()
+
+
 def test_a_changed_table_gives_new_splits(spark, tmp_path):
     from spindle.plans.recommend import _splits
 

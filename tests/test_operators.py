@@ -234,7 +234,18 @@ def test_tied_neighbours_come_in_id_order(spark):
 
     stored = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(60, 0, -1)], "vec_id long, v array<double>").coalesce(1)
     queries = spark.createDataFrame([(0, [0.0, 0.0])], "vec_id long, v array<double>")
-    assert [r["neighbor_id"] for r in knn_join(spark, queries, stored, 5).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+    assert [r["neighbor_id"] for r in knn_join(queries, stored, 5, stored_block=9).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_blocks_find_the_nearest_neighbours(spark):
+    from spindle.plans.vectors import knn_join
+
+    points = np.random.default_rng(3).normal(size=(300, 4))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
+    got = knn_join(df.where("vec_id < 50"), df.where("vec_id >= 50"), 3, query_block=20, stored_block=40).collect()
+    want = {(q, rank + 1): 50 + i for q in range(50)
+            for rank, i in enumerate(np.argsort(np.linalg.norm(points[50:] - points[q], axis=1))[:3])}
+    assert {(r["query_id"], r["rank"]): r["neighbor_id"] for r in got} == want
 
 
 def test_communities_join_their_best_neighbour(spark):
