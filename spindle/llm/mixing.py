@@ -2,72 +2,59 @@
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from bisect import bisect_left
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain, islice
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.common import buckets_for, running_total
 from spindle.sources.tables import read_table
 
-#: Positions after which the order of sources repeats; target weights are rounded to whole parts of it.
-CYCLE = 4096
 #: Without given weights a source weighs its row count to this power, which lifts small sources.
 TEMPERATURE = 0.5
+#: Places of the order that are handed on at once.
+BATCH = 100_000
+#: Allowance for rounding when a release time is compared with a position.
+ROUNDING = 1e-6
 
 
-def shares(weights: dict[str, float], length: int) -> dict[str, int]:
-    """Whole numbers near ``weights`` that add up to ``length``, at least 1 each (largest remainders first)."""
-    total = sum(weights.values())
-    exact = {s: 1 + w / total * (length - len(weights)) for s, w in weights.items()}
-    whole = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (whole[s] - exact[s], s))[:length - sum(whole.values())]:
-        whole[s] += 1
-    return whole
+def fair_order(counts: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """``(source, block)`` for every position of the order.
 
-
-def earliest_deadline_order(quota: dict[str, int]) -> dict[str, list[int]]:
-    """Positions of each source's blocks in one cycle.
-
-    Block ``i`` of a source with ``q`` of ``n`` positions may come from
-    ``floor(i n / q)`` and is due before ``ceil((i + 1) n / q)``. Taking the block
-    with the earliest deadline at every position meets all deadlines, so no
-    source is ever a whole block ahead of its share or behind it.
-    """
-    length = sum(quota.values())
-    waiting = sorted(((i * length // q, -(-(i + 1) * length // q), s) for s, q in quota.items() for i in range(q)), reverse=True)
-    places: dict[str, list[int]] = {s: [] for s in quota}
-    ready: list[tuple[int, str]] = []
-    for position in range(length):
-        while waiting and waiting[-1][0] <= position:
-            _, due, source = waiting.pop()
-            heappush(ready, (due, source))
-        places[heappop(ready)[1]].append(position)
-    return places
-
-
-def schedule(counts: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Stretches of the mix: ``(source, first block, end block, first position, cycle length, positions in a cycle)``.
-
-    Whole cycles run until some source has too few blocks for another. Shorter
-    cycles then use up what it has, and the others share its weight from there.
+    Picture all sources flowing at once, each as fast as its weight; when one has
+    run dry, the others speed up in proportion. A block may come from the moment
+    its source starts to pour it and is due when it is poured out. Taking the
+    released block with the earliest deadline at every position meets all
+    deadlines, so no source is ever a whole block ahead of its share or behind it.
     """
-    left, done, position, out = dict(counts), dict.fromkeys(counts, 0), 0, []
-    while left := {s: n for s, n in left.items() if n}:
-        size = max(CYCLE, len(left))
-        quota = shares({s: weights[s] for s in left}, size)
-        while any(n < quota[s] for s, n in left.items()) and size > len(left):
-            size = max(size // 2, len(left))
-            quota = shares({s: weights[s] for s in left}, size)
-        cycles = min(n // quota[s] for s, n in left.items())
-        length = sum(quota.values())
-        for source, places in earliest_deadline_order(quota).items():
-            blocks = cycles * quota[source]
-            out.append((source, done[source], done[source] + blocks, position, length, places))
-            done[source] += blocks
-            left[source] -= blocks
-        position += cycles * length
-    return out
+    by_end = sorted((n / weights[s], n, weights[s]) for s, n in counts.items() if n)
+    ends = [end for end, _, _ in by_end]
+    poured = [0, *accumulate(n for _, n, _ in by_end)]
+    speed = [*accumulate((w for _, _, w in reversed(by_end)), initial=0.0)][::-1]
+
+    def moment(source: str, blocks: int) -> float:
+        """The position at which so many blocks of a source are poured out."""
+        time = blocks / weights[source]
+        dry = bisect_left(ends, time)
+        return poured[dry] + time * speed[dry]
+
+    waiting = [(0.0, s) for s, n in counts.items() if n]
+    heapify(waiting)
+    ready: list[tuple[float, str]] = []
+    done = dict.fromkeys(counts, 0)
+    for position in range(poured[-1]):
+        while waiting and (not ready or waiting[0][0] < position + 1 - ROUNDING):
+            source = heappop(waiting)[1]
+            heappush(ready, (moment(source, done[source] + 1), source))
+        source = heappop(ready)[1]
+        yield source, done[source]
+        done[source] += 1
+        if done[source] < counts[source]:
+            heappush(waiting, (moment(source, done[source]), source))
 
 
 def source_name(source: Column) -> Column:
@@ -76,23 +63,24 @@ def source_name(source: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, key: str = "doc_id",
-                source: str = "source") -> DataFrame:
+                source: str = "source", carried: tuple[str, ...] = ()) -> DataFrame:
     """Give every row a place in one training order that follows the sources' target weights.
 
-    Each row is one block. While all sources last, any prefix of the order holds
-    each source's share to within less than one row, the weights being rounded
-    to whole parts of ``CYCLE``; when a source has run out, the others share its
-    weight in proportion. No row is dropped or
-    repeated. Without ``weights`` the target is the row count to the power
-    ``TEMPERATURE``; a source missing from ``weights`` or with a weight of 0
-    comes after all others.
-
-    Returns ``key, source, block, position``: the row's number within its source
-    and in the whole order, both from 0. Null is a source of its own. Rows that
-    repeat a key are placed separately. An empty table gives an empty result.
-    Only the row count of each source is gathered on the driver.
+    Each row is one block. Any prefix of the order holds each source's share to
+    within less than one row; when a source has run out, the others share its
+    weight in proportion. No row is dropped or repeated. Without ``weights`` the
+    target is the row count to the power ``TEMPERATURE``; a source missing from
+    ``weights`` or with a weight of 0 comes after all others.
+
+    Returns ``key, source, block, position`` and the ``carried`` columns:
+    ``block`` is the row's number within its source and ``position`` that in the
+    whole order, both from 0. Null is a source of its own. Rows that repeat a key
+    are placed separately. An empty table gives an empty result.
+    Only the row count of each source is gathered on the driver. One task steps
+    through the order of sources, without the rows and in constant memory.
     """
-    rows = docs.select(F.col(key).alias("_id"), F.col(source).alias("_source"), source_name(F.col(source)).alias("_name"))
+    rows = docs.select(F.col(key).alias("_id"), F.col(source).alias("_source"), source_name(F.col(source)).alias("_name"),
+                       *carried)
     counts = {row["_name"]: row["count"] for row in rows.groupBy("_name").count().collect()}
     if weights is None:
         target = {s: n ** TEMPERATURE for s, n in counts.items()}
@@ -100,18 +88,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         named = {"-" if s is None else f"={s}": w for s, w in weights.items()}
         target = {s: named.get(s, 0.0) for s in counts}
     first = {s: n for s, n in counts.items() if target[s] > 0}
-    plan = schedule(first, target)
-    rest = schedule({s: n for s, n in counts.items() if s not in first}, dict.fromkeys(counts, 1.0))
-    plan += [(s, a, b, at + sum(first.values()), n, places) for s, a, b, at, n, places in rest]
-    stretches = docs.sparkSession.createDataFrame(
-        plan, "_name string, _first long, _end long, _at long, _length long, _places array<int>")
-    numbered = running_total(rows, ["_name"], "_id", F.lit(1), "_block", buckets_for(sum(counts.values())))
-    index = F.col("_block") - F.col("_first")
-    turn = F.floor(index / F.size("_places"))
-    position = F.col("_at") + turn * F.col("_length") + F.element_at("_places", (index % F.size("_places") + 1).cast("int"))
-    return (numbered.join(F.broadcast(stretches), "_name")  # a few rows for each pair of sources
-            .where((F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_end")))
-            .select(F.col("_id").alias(key), F.col("_source").alias(source), F.col("_block").alias("block"), position.alias("position")))
+    last = {s: n for s, n in counts.items() if s not in first}
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            order, position = chain(fair_order(first, target), fair_order(last, dict.fromkeys(last, 1.0))), 0
+            while turns := list(islice(order, BATCH)):
+                yield pd.DataFrame(turns, columns=["_name", "block"]).assign(position=range(position, position + len(turns)))
+                position += len(turns)
+
+    order = docs.sparkSession.range(0, 1, 1, 1).mapInPandas(places, "_name string, block long, position long")
+    numbered = running_total(rows, ["_name"], "_id", F.lit(1), "block", buckets_for(sum(counts.values())))
+    return numbered.join(order, ["_name", "block"]).select(
+        F.col("_id").alias(key), F.col("_source").alias(source), "block", "position", *carried)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -154,13 +155,21 @@ def test_mixed_order_keeps_shares(docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
-def test_no_source_is_a_block_off_its_share():
-    quota = mixing.shares({"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001}, 997)
-    places = mixing.earliest_deadline_order(quota)
-    assert sorted(p for ps in places.values() for p in ps) == list(range(997))
-    for source, taken in places.items():
-        done = np.cumsum(np.isin(np.arange(997), taken))
-        assert np.abs(done - np.arange(1, 998) * quota[source] / 997).max() < 1
+@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001},
+                                     {"a": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
+                                     {"a": 0.5} | {f"s{i}": 0.5 / 4999 for i in range(4999)}])
+def test_no_source_is_a_block_off_its_share(weights):
+    length = 100_000
+    order = [s for s, _ in islice(mixing.fair_order(dict.fromkeys(weights, length), weights), length)]
+    for source in list(weights)[:12]:
+        done = np.cumsum([s == source for s in order])
+        assert np.abs(done - np.arange(1, length + 1) * weights[source]).max() < 1
+
+
+def test_every_block_has_one_place():
+    counts = {"a": 1, "b": 700, "c": 40, "d": 0}
+    order = list(mixing.fair_order(counts, {"a": 5.0, "b": 1.0, "c": 1.0, "d": 1.0}))
+    assert sorted(order) == [(s, i) for s, n in counts.items() for i in range(n)]
 
 
 def test_packing_round_trip(docs, texts, no_docs):
