@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -38,7 +40,8 @@ def encoder(ranks_file: str) -> Callable[[str], bytes]:
     A space between two other characters always starts a new token, so the ids
     of the parts between such spaces are looked up once and remembered. A text
     in which a space follows white space and is not followed by a word is
-    encoded as a whole.
+    encoded as a whole, and so is one that contains an added token such as
+    ``<|endoftext|>``. Added tokens are listed in the JSON file beside the ranks.
     """
     if ranks_file in _encoders:
         return _encoders[ranks_file]
@@ -46,12 +49,15 @@ def encoder(ranks_file: str) -> Callable[[str], bytes]:
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    wide_gap = re.compile(r"\s (?:\s|\Z)")
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    encode = partial(encoding.encode, allowed_special="all")
+    undivided = re.compile("|".join([r"\s (?:\s|\Z)", *map(re.escape, added)]))
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
-        if wide_gap.search(text):
+        if undivided.search(text):
             return np.array(encode(text), dtype="<u4").tobytes()
         first, *rest = text.split(" ")
         parts = [first, *[" " + w for w in rest]]

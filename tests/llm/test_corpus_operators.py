@@ -201,13 +201,12 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert packing.pack(no_docs, ranks).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b\n  c", "it's <|endoftext|> 12 ab", "  x   y", "", " "])
+@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b\n  c", "it's <|endoftext|> 12 ab", "a<|endoftext|><|endoftext|>  b", "<|endoftext|", "  x   y", "", " "])
 def test_remembered_parts_give_the_same_ids(text):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = packing.encoder(os.path.join(folder, packing.RANKS_FILE))(text)
     assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
