@@ -38,15 +38,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return without_ids(docs, simhash_duplicates(docs).where(F.col("doc_id") != F.col("component_id")), "doc_id")
 
 
-def in_mixed_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents into the training order that follows the sources' target weights."""
-    places = mix_sources(docs).select("doc_id", "position")
-    return docs.join(places, "doc_id").repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+def in_mixed_order(spark: SparkSession, docs: DataFrame, data_dir: str,
+                   weights: dict[str | None, float] | None = None) -> DataFrame:
+    """Give the documents their ``position`` in the training order that follows the sources' target weights."""
+    places = mix_sources(docs, weights).select("doc_id", "position")
+    return docs.join(places, "doc_id").repartitionByRange("position").sortWithinPartitions("position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    """Pack the documents into training sequences that follow the mixed order."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), order="position")
 
 
 STAGES = [

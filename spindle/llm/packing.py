@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindle.llm.common import BROADCAST_IDS, buckets_for, cut, running_total
+from spindle.llm.common import buckets_for, cut, running_total
 from spindle.llm.cutting_stock import cut_plan
 from spindle.sources.tables import read_table
 
@@ -25,12 +25,16 @@ END_ID = 1
 UNIT = 16
 #: Patterns that fill less of a sequence are not used; their documents are cut instead.
 FULL_ENOUGH = 0.98
+#: Positions of a given order that are packed together.
+STRETCH = 10_000
 #: Distinct pieces of text whose ids a worker remembers (about 100 MB).
 REMEMBERED = 400_000
 #: How the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+PIECE = "_id string, _order long, start long, length long, ids_crc32 long, doc_tokens long"
+
 _encoders: dict[str, Callable[[str], bytes]] = {}
 
 
@@ -75,20 +79,27 @@ def document_ids(text: str | None, ranks_file: str) -> bytes:
     return encoder(ranks_file)(text or "") + np.array([END_ID], dtype="<u4").tobytes()
 
 
-def token_pieces(docs: DataFrame, key: str, text: str, ranks_file: str) -> DataFrame:
-    """Cut every document's ids into whole sequences and one remainder: ``_id, start, length, ids_crc32, doc_tokens``."""
+def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Cut the ids of every ``_text`` into whole sequences and one remainder: ``_id, _order, start, length, ids_crc32, doc_tokens``.
+
+    ``_marks`` holds the checksum of the remainder's first ``UNIT`` ids, of its
+    first two units and so on, for pieces that are cut again later.
+    """
     def cut_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, content in batch.itertuples(index=False):
+            for doc, order, content in batch.itertuples(index=False):
                 ids = document_ids(content, ranks_file)
                 for at in range(0, len(ids), 4 * SEQUENCE_TOKENS):
                     piece = ids[at:at + 4 * SEQUENCE_TOKENS]
-                    rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            yield pd.DataFrame(rows, columns=["_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    crc, marks = 0, []
+                    for unit in range(0, len(piece), 4 * UNIT):
+                        marks.append(crc := zlib.crc32(piece[unit:unit + 4 * UNIT], crc))
+                    kept = np.array(marks, dtype="<u4").tobytes() if len(marks) < SEQUENCE_TOKENS // UNIT else None
+                    rows.append((doc, order, at // 4, len(piece) // 4, crc, len(ids) // 4, kept))
+            yield pd.DataFrame(rows, columns=["_id", "_order", "start", "length", "ids_crc32", "doc_tokens", "_marks"])
 
-    return docs.select(key, text).mapInPandas(
-        cut_ids, f"_id {docs.schema[key].dataType.simpleString()}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    return docs.select("_id", "_order", "_text").mapInPandas(cut_ids, f"{PIECE}, _marks binary")
 
 
 class Places:
@@ -120,7 +131,31 @@ class Places:
                 np.where(loose, (self.units - at % self.units) * UNIT, -1))
 
 
-def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def sizes_of(length: pd.Series) -> pd.Series:
+    return -(-length // UNIT)
+
+
+def in_sequences(rows: pd.DataFrame, places: Places) -> pd.DataFrame:
+    """Give every piece its ``sequence_id`` and cut those that run past the end of their sequence in two."""
+    rows = rows.assign(sequence_id=np.int64(0), _room=np.int64(-1))
+    for size, at in rows.groupby(sizes_of(rows["length"])).groups.items():
+        rows.loc[at, "sequence_id"], rows.loc[at, "_room"] = places.of(size, rows.loc[at, "_rank"].to_numpy())
+    too_long = (rows["_room"] >= 0) & (rows["length"] > rows["_room"])
+    left = rows[too_long]
+    first = [int(np.frombuffer(m, dtype="<u4")[room // UNIT - 1]) for m, room in zip(left["_marks"], left["_room"])]
+    rest = left["length"] - left["_room"]
+    return pd.concat([rows[~too_long], left.assign(length=left["_room"], ids_crc32=first),
+                      left.assign(start=left["start"] + left["_room"], length=rest, sequence_id=left["sequence_id"] + 1,
+                                  ids_crc32=[crc_of_rest(*x) for x in zip(left["ids_crc32"], first, rest)])], ignore_index=True)
+
+
+def crc_of_rest(whole: int, first: int, tokens: int) -> int:
+    """The checksum of the last ``tokens`` ids, from those of all ids and of the ids before them."""
+    zeros = bytes(4 * int(tokens))
+    return int(whole) ^ zlib.crc32(zeros, first) ^ zlib.crc32(zeros)
+
+
+def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", order: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``SEQUENCE_TOKENS`` tokens, an end id after each document.
 
     The lengths' histogram (at most ``SEQUENCE_TOKENS / UNIT`` counts) goes to a
@@ -129,54 +164,57 @@ def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "tex
     Pieces that no good pattern takes are laid end to end and cut where a
     sequence is full, so at most one sequence is left partly empty by them.
 
+    ``order`` names a column with the documents' positions, whole numbers from 0.
+    Then every ``STRETCH`` positions are packed on their own, and the sequences
+    are numbered by the first document in them. So the sequences follow the order
+    to within one stretch.
+
     Returns one row per piece: ``key, start, length, ids_crc32, doc_tokens,
     sequence_id, offset``. A null text counts as empty and gives the end id
-    alone. Rows that repeat a key are packed separately. An empty table gives an
-    empty result. Other columns are not read.
+    alone. Rows that repeat a key or have none are packed separately. An empty
+    table gives an empty result. Other columns are not read.
     """
-    pieces = cut(token_pieces(docs, key, text, ranks_file).withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int")))
+    place = F.lit(0) if order is None else F.col(order)
+    pieces = token_pieces(docs.select(F.col(key).cast("string").alias("_id"), place.cast("long").alias("_order"),
+                                      F.col(text).alias("_text")), ranks_file)
+    placed = cut(packed_together(cut(pieces)) if order is None else packed_in_order(pieces))
+    before = (Window.partitionBy("sequence_id").orderBy("_order", "_id", "start", "length", "ids_crc32")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return placed.select(F.col("_id").cast(docs.schema[key].dataType).alias(key), "start", "length", "ids_crc32", "doc_tokens",
+                         "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+
+
+def packed_together(pieces: DataFrame) -> DataFrame:
+    """Place all pieces by one plan, in no particular order."""
+    pieces = pieces.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int"))
     counts = np.zeros(SEQUENCE_TOKENS // UNIT + 1, dtype=np.int64)
     for size, n in pieces.groupBy("_size").count().collect():
         counts[size] = n
     places = Places(counts)
     ranked = running_total(pieces, ["_size"], "_id", F.lit(1), "_rank", buckets_for(int(counts.sum())))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.assign(sequence_id=np.int64(0), _room=np.int64(0))
-            for size, rows in batch.groupby("_size").groups.items():
-                batch.loc[rows, "sequence_id"], batch.loc[rows, "_room"] = places.of(size, batch.loc[rows, "_rank"].to_numpy())
-            yield batch
-
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema)
-    placed = cut(ranked.mapInPandas(place, f"{columns}, sequence_id bigint, _room bigint"))
-    too_long = (F.col("_room") >= 0) & (F.col("length") > F.col("_room"))
-    columns = ["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"]
-    whole = placed.where(~too_long).select(*columns)
-    halves = split_pieces(docs, placed.where(too_long), key, text, ranks_file).select(*columns)
-    before = Window.partitionBy("sequence_id").orderBy("_id", "start", "length").rowsBetween(Window.unboundedPreceding, -1)
-    return (whole.union(halves).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .withColumnRenamed("_id", key))
-
-
-def split_pieces(docs: DataFrame, pieces: DataFrame, key: str, text: str, ranks_file: str) -> DataFrame:
-    """Both parts of every piece that runs past the end of its sequence; their ids are computed again for the checksums."""
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples(index=False):
-                ids = document_ids(row.content, ranks_file)
-                for start, end, sequence in ((row.start, row.start + row.room, row.sequence_id),
-                                             (row.start + row.room, row.start + row.length, row.sequence_id + 1)):
-                    rows.append((row.id, start, end - start, zlib.crc32(ids[4 * start:4 * end]), row.doc_tokens, sequence))
-            yield pd.DataFrame(rows, columns=["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"])
-
-    pieces = pieces.select(F.col("_id").alias("id"), "start", "length", F.col("_room").alias("room"), "doc_tokens", "sequence_id")
-    few = pieces.count() <= BROADCAST_IDS
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("content"))
-    kind = docs.schema[key].dataType.simpleString()
-    return texts.join(F.broadcast(pieces) if few else pieces, "id").mapInPandas(
-        split, f"_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint")
+    columns = [c.split()[0] for c in PIECE.split(", ")] + ["sequence_id"]
+    return ranked.mapInPandas(lambda batches: (in_sequences(b, places)[columns] for b in batches), f"{PIECE}, sequence_id long")
+
+
+def packed_in_order(pieces: DataFrame) -> DataFrame:
+    """Place the pieces of every stretch of the order by a plan of their own."""
+    columns = [c.split()[0] for c in PIECE.split(", ")] + ["sequence_id"]
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_order", "start"], ignore_index=True)
+        size = sizes_of(rows["length"])
+        rows["_rank"] = rows.groupby(size).cumcount()
+        rows = in_sequences(rows, Places(np.bincount(size, minlength=SEQUENCE_TOKENS // UNIT + 1)))
+        first = rows.sort_values(["_order", "start"])["sequence_id"].drop_duplicates()
+        number = pd.Series(range(len(first)), index=first.to_numpy())
+        return rows.assign(sequence_id=rows["sequence_id"].map(number), _stretch=rows["_order"] // STRETCH)[[*columns, "_stretch"]]
+
+    placed = cut(pieces.groupBy(F.floor(F.col("_order") / STRETCH).alias("_stretch"))
+                 .applyInPandas(place, f"{PIECE}, sequence_id long, _stretch long"))
+    ends = placed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_sequences")).withColumn("_all", F.lit(0))
+    earlier = Window.partitionBy("_all").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select("_stretch", F.coalesce(F.sum("_sequences").over(earlier), F.lit(0)).alias("_first"))
+    return placed.join(F.broadcast(starts), "_stretch").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).select(*columns)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
