@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.common import without_ids
+from spindle.llm.common import cut, without_ids
 from spindle.llm.exact_dedup import exact_duplicates
-from spindle.llm.language import UNKNOWN, identify_languages, learn_languages
+from spindle.llm.language import learn_languages, with_language
 from spindle.llm.mixing import mix_sources
 from spindle.llm.packing import RANKS_FILE, pack
 from spindle.llm.simhash import simhash_duplicates
@@ -22,27 +22,45 @@ from spindle.session import scratch_path
 from spindle.sources.tables import read_table
 
 
+#: A number that no two rows share; ids may repeat or be null.
+ROW = "row_number"
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """Number the rows, unless an earlier stage has; the numbered rows are stored, as another run could number them differently."""
+    return docs if ROW in docs.columns else cut(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose number is not in the ``_key`` column of ``dropped``."""
+    return without_ids(docs, dropped.select(F.col(f"_key.{ROW}").alias(ROW)), ROW)
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a text or without letters."""
-    found = identify_languages(docs, learn_languages(docs))
-    return without_ids(docs, found.where(F.col("lang_pred") == UNKNOWN), "doc_id")
+    """Drop documents in which no language can be told, those without a text or without letters, and number the others."""
+    return with_language(docs, learn_languages(docs)).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of equal texts."""
-    return without_ids(docs, exact_duplicates(docs).where(~F.col("kept")), "doc_id")
+    """Keep one document of each group of equal texts, one with the largest id."""
+    docs = with_row_numbers(docs)
+    found = exact_duplicates(docs.select(F.struct("doc_id", ROW).alias("_key"), "text"), "_key")
+    return without_rows(docs, found.where(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    return without_ids(docs, simhash_duplicates(docs).where(F.col("doc_id") != F.col("component_id")), "doc_id")
+    """Keep one document of each SimHash group, one with the smallest id; a missing id counts as the smallest."""
+    docs = with_row_numbers(docs)
+    found = simhash_duplicates(docs.select(F.struct("doc_id", ROW).alias("_key"), "text"), "_key")
+    return without_rows(docs, found.where(F.col("_key") != F.col("component_id")))
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, data_dir: str,
                    weights: dict[str | None, float] | None = None) -> DataFrame:
     """Give the documents their ``position`` in the training order that follows the sources' target weights."""
-    places = mix_sources(docs, weights).select("doc_id", "position")
-    return docs.join(places, "doc_id").repartitionByRange("position").sortWithinPartitions("position")
+    docs = with_row_numbers(docs)
+    places = mix_sources(docs, weights, carried=(ROW,)).select(ROW, "position")
+    return docs.join(places, ROW).drop(ROW).repartitionByRange("position").sortWithinPartitions("position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,6 +164,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
         predict, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in whose text ``model`` can tell a language, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = shared.value.scorer
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.predict(t.as_py())[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(told, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a third of them, by a checksum of the id, is never learned from."""
     docs = read_table(spark, data_dir, "documents")

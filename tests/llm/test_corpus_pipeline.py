@@ -1,8 +1,43 @@
-"""The corpus pipeline's stages on small rows made up for these tests."""
+"""The corpus pipeline's stages on small rows made up for these tests, with repeated and missing ids."""
+
+import random
+
+import pytest
 
 import corpus_pipeline as pipeline
 
 
+@pytest.fixture(scope="module")
+def docs(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(900)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(50, 3000))) for _ in range(60)]
+    rows = [(None if i % 5 == 0 else i // 3, t, "en", f"s{i % 2}") for i, t in enumerate(texts)]
+    rows += [(7, texts[0], "en", "s0")] * 3 + [(None, texts[1], "en", "s1")] * 3 + [(1, "123", "en", "s0"), (None, None, "en", "s0")]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+
+
+def kept(df):
+    return sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+
+
+def test_only_rows_without_a_language_go(spark, docs):
+    assert kept(pipeline.with_known_language(spark, docs, "")) == [x for x in kept(docs) if x[1] not in (None, "123")]
+
+
+@pytest.mark.parametrize("stage", [pipeline.without_copies, pipeline.without_near_copies])
+def test_one_row_of_each_text_stays(spark, docs, stage):
+    docs = docs.where("length(text) > 3")
+    left = [text for _, text in kept(stage(spark, docs, ""))]
+    assert len(left) == 60 and set(left) == {text for _, text in kept(docs)}
+
+
+def test_mixing_keeps_every_row(spark, docs):
+    mixed = pipeline.in_mixed_order(spark, docs, "")
+    assert kept(mixed) == kept(docs)
+    assert sorted(r["position"] for r in mixed.collect()) == list(range(docs.count()))
+
+
 def test_sequences_follow_the_weights(spark, monkeypatch):
     monkeypatch.setattr("spindle.llm.packing.STRETCH", 20)
     docs = spark.createDataFrame([(i, "word " * (200 + i), f"s{i % 2}") for i in range(200)], "doc_id long, text string, source string")
@@ -11,3 +46,10 @@ def test_sequences_follow_the_weights(spark, monkeypatch):
         assert sorted(r["doc_id"] for r in rows if r["start"] == 0) == list(range(200))
         early = [r["doc_id"] % 2 == 0 for r in rows if r["sequence_id"] < 8]
         assert least <= sum(early) / len(early) <= most
+
+
+def test_packing_keeps_rows_with_repeated_and_missing_ids(spark, docs):
+    mixed = pipeline.in_mixed_order(spark, docs, "")
+    rows = pipeline.packed(spark, mixed, "").collect()
+    assert sorted(str(r["doc_id"]) for r in rows if r["start"] == 0) == sorted(str(r["doc_id"]) for r in docs.collect())
+    assert sum(r["doc_tokens"] for r in rows if r["start"] == 0) == sum(r["length"] for r in rows)
