@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,12 +47,36 @@ def propagate(state: DataFrame, quotas: list[int]) -> DataFrame:
                     .groupBy("_group", "_shard").agg(F.sum("_n").alias("_n")).where(F.col("_n") > 0))
 
 
+def regroup(state: DataFrame, quotas: list[int]) -> DataFrame:
+    """Let the shards exchange the rows of all groups that lie in several of them.
+
+    These groups leave their shards together and are laid end to end over the
+    room that is then free. Every shard can be full before and after. Only a
+    group across the border between two shards' room stays split, so fewer groups
+    than shards do.
+    """
+    split = cut(state.groupBy("_group").agg(F.sum("_n").alias("_n"), F.count("*").alias("_parts")).where("_parts > 1")
+                .select("_group", "_n", F.lit(0).alias("_all")))
+    groups = split.count()
+    if groups == 0:
+        return state
+    whole = state.join(split.select("_group"), "_group", "left_anti")
+    held = {row["_shard"]: row["n"] for row in whole.groupBy("_shard").agg(F.sum("_n").alias("n")).collect()}
+    ends = list(accumulate((quota - held.get(s, 0) for s, quota in enumerate(quotas)), initial=0))
+    queue = running_total(split, ["_all"], "_group", F.col("_n"), "_before", buckets_for(groups))
+    parts = [F.struct(F.lit(s).alias("_shard"), (F.least(F.lit(end), F.col("_before") + F.col("_n"))
+                                                 - F.greatest(F.lit(start), "_before")).alias("_n"))
+             for s, (start, end) in enumerate(pairwise(ends))]
+    return cut(whole.unionByName(queue.select("_group", F.inline(F.array(*parts))).where(F.col("_n") > 0)))
+
+
 def balanced_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Deal rows into ``shards`` parts whose row counts differ by at most one, splitting few groups of equal texts.
 
     Rows with equal texts are linked. They start evenly spread and then move by
-    balanced label propagation (see ``propagate``); a group larger than a shard
-    fills several. Rows without a copy fill what room is left.
+    balanced label propagation (see ``propagate``). Where full shards keep groups
+    apart, they exchange rows (see ``regroup``). A group larger than a shard fills
+    several. Rows without a copy fill what room is left.
 
     Returns ``key, size, text_crc32, shard, slot``: ``size`` is the text's UTF-8
     bytes plus one and ``slot`` counts from 0 within the shard. A null text
@@ -70,7 +94,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id",
     linked = cut(running_total(rows.join(groups, "_group", "left_semi").select(*rows.columns).withColumn("_all", F.lit(0)),
                                ["_all"], "_id", F.lit(1), "_rank", buckets).drop("_all"))
     start = linked.groupBy("_group", F.pmod("_rank", F.lit(shards)).cast("int").alias("_shard")).agg(F.count("*").alias("_n"))
-    state = propagate(cut(start), quotas)
+    state = propagate(regroup(propagate(cut(start), quotas), quotas), quotas)
 
     earlier = Window.partitionBy("_group").orderBy("_shard").rowsBetween(Window.unboundedPreceding, 0)
     spans = state.withColumn("_end", F.sum("_n").over(earlier)).withColumn("_start", F.col("_end") - F.col("_n")).drop("_n")

@@ -226,6 +226,16 @@ def test_shards_are_even_and_keep_copies_together(docs, texts, no_docs):
     assert sharding.balanced_shards(no_docs).count() == 0
 
 
+def test_full_shards_bring_pairs_together(spark):
+    pairs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.floor(F.col("id") / 2)).alias("text"))
+    shards, sizes = {}, [0] * 8
+    for r in sharding.balanced_shards(pairs, shards=8).collect():
+        shards.setdefault(r["doc_id"] // 2, set()).add(r["shard"])
+        sizes[r["shard"]] += 1
+    assert sizes == [50] * 8
+    assert sum(len(s) > 1 for s in shards.values()) < 8
+
+
 def test_secrets(spark, no_docs):
     # Credentials made up for this test.
     draw = random.Random(4)
