@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.session import checkpoint
+
 
 def rank_average(df: DataFrame, by: list[str], value: str, descending: bool = True,
                  out: str = "rank") -> DataFrame:
@@ -64,3 +66,21 @@ def top_k_per_group_salted(df: DataFrame, by: list[str], order: list[Column], k:
              .where(F.col("_r") <= k).drop("_r", "_salt"))
     w2 = Window.partitionBy(*by).orderBy(*order)
     return stage.withColumn(out, F.row_number().over(w2)).where(F.col(out) <= k)
+
+
+def row_index(df: DataFrame, *order: str | Column, out: str = "row_index") -> DataFrame:
+    """Number all rows from 1 in ``order``, whatever its types; NULLs come first.
+
+    The rows are sorted over many tasks and stored with their place in their task.
+    Only the tasks' row counts meet in one place. ``order`` should end with a
+    unique column, since rows that tie are numbered arbitrarily and by one task.
+    """
+    placed = checkpoint(df.sparkSession, df.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .withColumn("_place", F.monotonically_increasing_id()))
+    task = F.shiftright("_place", 33)  # the id joins the task's number and the row's place in it
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(task.alias("_task")).count()
+              .select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    return (placed.withColumn("_task", task).join(F.broadcast(starts), "_task")
+            .withColumn(out, F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1)
+            .select(*df.columns, out))

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.operators.ranking import row_index
+
 
 def search_table(df: DataFrame, equals: dict[str, object] | None = None, search: str | None = None,
                  search_cols: list[str] | None = None, order_by: list[Column] | None = None,
@@ -61,12 +63,9 @@ def join_natural(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 
 def zip_columns(left: DataFrame, right: DataFrame, left_order: str, right_order: str) -> DataFrame:
-    """Bind columns by row position: rows are paired by their rank in an
-    explicit order on each side (orders must be unique)."""
-    lw = Window.orderBy(left_order)
-    rw = Window.orderBy(right_order)
-    a = left.withColumn("_pos", F.row_number().over(lw))
-    b = right.withColumn("_pos", F.row_number().over(rw))
+    """Bind columns by row position: rows are paired by their place in an explicit order
+    on each side (orders must be unique). Rows beyond the shorter table's end are dropped."""
+    a, b = row_index(left, left_order, out="_pos"), row_index(right, right_order, out="_pos")
     return a.join(b, "_pos").drop("_pos")
 
 

@@ -198,7 +198,8 @@ def test_relational_verbs(spark):
 
 def test_parse_bootstrap_and_row_index(spark):
     from spindle.functions.columns import parse_datetime
-    from spindle.operators.sampling import row_index, sample_bootstrap
+    from spindle.operators.ranking import row_index
+    from spindle.operators.sampling import sample_bootstrap
     df = spark.createDataFrame([("2023-04-10 00:40:00",), ("10/04/2023",), ("2023-02-30 00:00:00",), (None,)], "s string")
     got = [r.t for r in df.select(parse_datetime("s", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy"]).alias("t")).collect()]
     assert got[0] is not None and got[1] is not None and got[2] is None and got[3] is None
@@ -265,3 +266,21 @@ def test_missing_profile_counts_nulls_and_nan(spark):
     assert [tuple(r)[:4] for r in found] == [("t", "a", 3, 2), ("t", "b", 3, 1), ("t", "c", 3, 1)]
     empty = missing_profile(spark.createDataFrame([], "a double"), "t").collect()
     assert [tuple(r) for r in empty] == [("t", "a", 0, 0, None)]
+
+
+def test_row_index_keeps_missing_and_very_large_values_apart(spark):
+    from spindle.operators.ranking import row_index
+    big = 2**62
+    rows = spark.createDataFrame([(big + 1, "b"), (None, "a"), (big, None), (big + 2, "c"), (-big, "a")], "x long, s string")
+    assert {r["x"]: r["row_index"] for r in row_index(rows, "x").collect()} == {None: 1, -big: 2, big: 3, big + 1: 4, big + 2: 5}
+    by_text = row_index(rows, F.desc("s"), "x", out="n").orderBy("n").collect()
+    assert [r["s"] for r in by_text] == ["c", "b", "a", "a", None] and by_text[2]["x"] is None
+    assert row_index(rows.where("false"), "x").count() == 0
+
+
+def test_zip_columns_pairs_rows_by_position(spark):
+    from spindle.operators.relational import zip_columns
+    left = spark.range(0, 1000).selectExpr("id * 3 as a").repartition(7)
+    right = spark.range(0, 1200).selectExpr("cast(id + 100000 as string) as b").repartition(5)
+    got = {r["a"]: r["b"] for r in zip_columns(left, right, "a", "b").collect()}
+    assert got == {3 * i: str(100000 + i) for i in range(1000)}
