@@ -5,10 +5,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,10 +25,8 @@ UNIT = 16
 FULL_ENOUGH = 0.98
 #: Positions of a given order that are packed together.
 STRETCH = 10_000
-#: Distinct pieces of text whose ids a worker remembers (about 100 MB).
-REMEMBERED = 400_000
-#: How the vocabulary splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits a text before it merges bytes. Runs are possessive, which saves the matcher from going back.
+SPLIT = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 PIECE = "_id string, _order long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -41,11 +37,8 @@ _encoders: dict[str, Callable[[str], bytes]] = {}
 def encoder(ranks_file: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, each as four little-endian bytes.
 
-    A space between two other characters always starts a new token, so the ids
-    of the parts between such spaces are looked up once and remembered. A text
-    in which a space follows white space and is not followed by a word is
-    encoded as a whole, and so is one that contains an added token such as
-    ``<|endoftext|>``. Added tokens are listed in the JSON file beside the ranks.
+    Whole texts are encoded at once. Added tokens such as ``<|endoftext|>``, which
+    the JSON file beside the ranks lists, are only looked for in texts that hold one.
     """
     if ranks_file in _encoders:
         return _encoders[ranks_file]
@@ -56,21 +49,10 @@ def encoder(ranks_file: str) -> Callable[[str], bytes]:
     with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
         added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    encode = partial(encoding.encode, allowed_special="all")
-    undivided = re.compile("|".join([r"\s (?:\s|\Z)", *map(re.escape, added)]))
-    known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
-        if undivided.search(text):
-            return np.array(encode(text), dtype="<u4").tobytes()
-        first, *rest = text.split(" ")
-        parts = [first, *[" " + w for w in rest]]
-        if len(known) > REMEMBERED:
-            known.clear()
-        for part in parts:
-            if part not in known:
-                known[part] = np.array(encode(part), dtype="<u4").tobytes()
-        return b"".join([known[part] for part in parts])
+        wanted = {token for token in added if token in text}
+        return encoding.encode_to_numpy(text, allowed_special=wanted, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
     return _encoders.setdefault(ranks_file, ids)
 
