@@ -109,10 +109,16 @@ class Suffixes:
 
     def byte_order(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The same as ``compare``, from the bytes themselves."""
+        places = [*range(0, self.length - 7, 8), self.length - 8]
+        plain = self.eight.view("=u8")  # equality doesn't depend on the order of bytes
+        same = np.ones(len(a), dtype=bool)
+        for place in places:
+            same &= plain[a + place] == plain[b + place]
         out = np.zeros(len(a), dtype=np.int64)
-        for place in [*range(0, self.length - 7, 8), self.length - 8]:
-            left, right = self.eight[a + place], self.eight[b + place]
-            out = np.where(out == 0, (left > right).astype(np.int64) - (left < right), out)
+        differ = np.flatnonzero(~same)
+        for place in reversed(places):  # the first difference is written last
+            left, right = self.eight[a[differ] + place], self.eight[b[differ] + place]
+            out[differ] = np.where(left == right, out[differ], np.where(left > right, 1, -1))
         return out
 
     def classes(self, windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +134,10 @@ class Suffixes:
         new = np.r_[True, key[1:] != key[:-1]]
         first = np.flatnonzero(new)
         size = np.diff(np.r_[first, len(windows)])
-        found = self.merge_sort(windows, np.repeat(first, size), np.repeat(size, size))
+        whole = self.hashes(self.start[windows], self.length)
+        mixed_up = np.r_[False, (whole[1:] != whole[:-1]) & ~new[1:]]  # a group whose windows all agree is in order
+        unsorted = np.where(np.logical_or.reduceat(mixed_up, first), size, 1)
+        found = self.merge_sort(windows, np.repeat(first, size), np.repeat(unsorted, size))
         at, near = self.start[found], np.flatnonzero(~new)
         step = self.byte_order(at[near - 1], at[near])
         present = np.zeros(len(self.start), dtype=bool)
