@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spindle.llm.common import cut
 from spindle.sources.tables import read_table
@@ -164,17 +165,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
         predict, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in whose text ``model`` can tell a language, with all their columns."""
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", out: str = "lang_pred",
+                  languages: set[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text has letters, with all their columns and the predicted language as ``out``.
+
+    A column of that name is replaced. A model that learned nothing calls every
+    language ``und``. With ``languages`` only rows in one of them stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop(out)
     at = docs.columns.index(text)
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = shared.value.scorer
         for batch in batches:
-            yield batch.filter(pa.array([scorer.predict(t.as_py())[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
-
-    return docs.mapInArrow(told, docs.schema)
+            texts = batch.column(at).to_pylist()
+            found = [scorer.predict(t)[0] for t in texts]
+            stays = [f in languages if languages is not None else f != UNKNOWN or any(map(str.isalpha, t or ""))
+                     for f, t in zip(found, texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, out]).filter(
+                pa.array(stays, pa.bool_()))
+
+    return docs.mapInArrow(told, StructType([*docs.schema.fields, StructField(out, StringType())]))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

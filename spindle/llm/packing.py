@@ -29,7 +29,7 @@ STRETCH = 10_000
 SPLIT = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-PIECE = "_id string, _order long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE = "_id string, _order long, _label string, start long, length long, ids_crc32 long, doc_tokens long"
 
 _encoders: dict[str, Callable[[str], bytes]] = {}
 
@@ -62,7 +62,7 @@ def document_ids(text: str | None, ranks_file: str) -> bytes:
 
 
 def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Cut the ids of every ``_text`` into whole sequences and one remainder: ``_id, _order, start, length, ids_crc32, doc_tokens``.
+    """Cut the ids of every ``_text`` into whole sequences and one remainder: the columns of ``PIECE``.
 
     ``_marks`` holds the checksum of the remainder's first ``UNIT`` ids, of its
     first two units and so on, for pieces that are cut again later.
@@ -70,7 +70,7 @@ def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
     def cut_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, order, content in batch.itertuples(index=False):
+            for doc, order, label, content in batch.itertuples(index=False):
                 ids = document_ids(content, ranks_file)
                 for at in range(0, len(ids), 4 * SEQUENCE_TOKENS):
                     piece = ids[at:at + 4 * SEQUENCE_TOKENS]
@@ -78,10 +78,10 @@ def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
                     for unit in range(0, len(piece), 4 * UNIT):
                         marks.append(crc := zlib.crc32(piece[unit:unit + 4 * UNIT], crc))
                     kept = np.array(marks, dtype="<u4").tobytes() if len(marks) < SEQUENCE_TOKENS // UNIT else None
-                    rows.append((doc, order, at // 4, len(piece) // 4, crc, len(ids) // 4, kept))
-            yield pd.DataFrame(rows, columns=["_id", "_order", "start", "length", "ids_crc32", "doc_tokens", "_marks"])
+                    rows.append((doc, order, label, at // 4, len(piece) // 4, crc, len(ids) // 4, kept))
+            yield pd.DataFrame(rows, columns=["_id", "_order", "_label", "start", "length", "ids_crc32", "doc_tokens", "_marks"])
 
-    return docs.select("_id", "_order", "_text").mapInPandas(cut_ids, f"{PIECE}, _marks binary")
+    return docs.select("_id", "_order", "_label", "_text").mapInPandas(cut_ids, f"{PIECE}, _marks binary")
 
 
 class Places:
@@ -137,7 +137,8 @@ def crc_of_rest(whole: int, first: int, tokens: int) -> int:
     return int(whole) ^ zlib.crc32(zeros, first) ^ zlib.crc32(zeros)
 
 
-def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", order: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", order: str | None = None,
+         label: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``SEQUENCE_TOKENS`` tokens, an end id after each document.
 
     The lengths' histogram (at most ``SEQUENCE_TOKENS / UNIT`` counts) goes to a
@@ -149,21 +150,22 @@ def pack(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "tex
     ``order`` names a column with the documents' positions, whole numbers from 0.
     Then every ``STRETCH`` positions are packed on their own, and the sequences
     are numbered by the first document in them. So the sequences follow the order
-    to within one stretch.
+    to within one stretch. ``label`` names a column that every piece repeats as text.
 
     Returns one row per piece: ``key, start, length, ids_crc32, doc_tokens,
-    sequence_id, offset``. A null text counts as empty and gives the end id
+    sequence_id, offset`` and the label. A null text counts as empty and gives the end id
     alone. Rows that repeat a key or have none are packed separately. An empty
     table gives an empty result. Other columns are not read.
     """
     place = F.lit(0) if order is None else F.col(order)
     pieces = token_pieces(docs.select(F.col(key).cast("string").alias("_id"), place.cast("long").alias("_order"),
-                                      F.col(text).alias("_text")), ranks_file)
+                                      (F.lit(None) if label is None else F.col(label)).cast("string").alias("_label"), F.col(text).alias("_text")), ranks_file)
     placed = cut(packed_together(cut(pieces)) if order is None else packed_in_order(pieces))
     before = (Window.partitionBy("sequence_id").orderBy("_order", "_id", "start", "length", "ids_crc32")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(F.col("_id").cast(docs.schema[key].dataType).alias(key), "start", "length", "ids_crc32", "doc_tokens",
-                         "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+                         "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
+                         *([] if label is None else [F.col("_label").alias(label)]))
 
 
 def packed_together(pieces: DataFrame) -> DataFrame:
