@@ -35,7 +35,7 @@ def test_one_row_of_each_text_stays(spark, docs, stage):
 def test_mixing_keeps_every_row(spark, docs):
     mixed = pipeline.in_mixed_order(spark, docs, "")
     assert kept(mixed) == kept(docs)
-    assert sorted(r["position"] for r in mixed.collect()) == list(range(docs.count()))
+    assert sorted(r[pipeline.POSITION] for r in mixed.collect()) == list(range(docs.count()))
 
 
 def test_sequences_follow_the_weights(spark, monkeypatch):
@@ -53,3 +53,31 @@ def test_packing_keeps_rows_with_repeated_and_missing_ids(spark, docs):
     rows = pipeline.packed(spark, mixed, "").collect()
     assert sorted(str(r["doc_id"]) for r in rows if r["start"] == 0) == sorted(str(r["doc_id"]) for r in docs.collect())
     assert sum(r["doc_tokens"] for r in rows if r["start"] == 0) == sum(r["length"] for r in rows)
+
+
+def test_documents_without_labels_survive(spark, docs, tmp_path):
+    """Columns may carry names that the stages use themselves."""
+    plain = docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source", "1 as position", "2 as row_number", "3 as block")
+    plain.write.parquet(str(tmp_path / "documents.parquet"))
+    told = pipeline.with_known_language(spark, plain, "")
+    assert kept(told) == [x for x in kept(docs) if x[1] not in (None, "123")]
+    assert {r["lang_pred"] for r in told.collect()} == {"und"}
+    for _, stage in pipeline.STAGES[1:-1]:
+        told = stage(spark, told, "")
+        assert {(r["position"], r["row_number"], r["block"]) for r in told.collect()} == {(1, 2, 3)}
+    assert told.count() == 60
+    assert {r["lang_pred"] for r in pipeline.run(spark, str(tmp_path)).collect()} == {"und"}
+
+
+def test_languages_can_be_chosen(spark):
+    rows = [(i, "the house and the tree" if i % 2 else "das haus und der baum", "en" if i % 2 else "de", "s") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
+    found = pipeline.with_known_language(spark, docs.withColumn("source", docs.lang_pred), "", {"de"}).collect()
+    assert {r["doc_id"] for r in found} == set(range(0, 40, 2)) and {r["lang_pred"] for r in found} == {"de"}
+
+
+def test_no_documents(spark, docs):
+    left = docs.where("false")
+    for _, stage in pipeline.STAGES:
+        left = stage(spark, left, "")
+        assert left.count() == 0
