@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame. ``run``
 stores every stage's result in the shared checkpoint folder before the next one
 reads it, so a lost executor never costs more than the current stage.
+
+Documents may lack ids or repeat them, and may have any further columns, which
+stay until packing. Only the names ``lang_pred``, ``_pipeline_row`` and
+``_pipeline_position`` are the pipeline's own. A stage passes an empty table on
+as an empty table.
 """
 
 from __future__ import annotations
@@ -23,7 +28,10 @@ from spindle.sources.tables import read_table
 
 
 #: A number that no two rows share; ids may repeat or be null.
-ROW = "row_number"
+ROW = "_pipeline_row"
+#: A document's place in the mixed order.
+POSITION = "_pipeline_position"
+LANGUAGE = "lang_pred"
 
 
 def with_row_numbers(docs: DataFrame) -> DataFrame:
@@ -36,9 +44,14 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return without_ids(docs, dropped.select(F.col(f"_key.{ROW}").alias(ROW)), ROW)
 
 
-def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, those without a text or without letters, and number the others."""
-    return with_language(docs, learn_languages(docs)).withColumn(ROW, F.monotonically_increasing_id())
+def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str, languages: set[str] | None = None) -> DataFrame:
+    """Add every document's language and drop documents without a text or letters, or outside ``languages`` if given.
+
+    The languages are learned from the labels that ``docs`` brings; without any
+    label every language is called ``und``.
+    """
+    told = with_language(docs, learn_languages(docs), out=LANGUAGE, languages=languages)
+    return told.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,15 +70,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, data_dir: str,
                    weights: dict[str | None, float] | None = None) -> DataFrame:
-    """Give the documents their ``position`` in the training order that follows the sources' target weights."""
-    docs = with_row_numbers(docs)
-    places = mix_sources(docs, weights, carried=(ROW,)).select(ROW, "position")
-    return docs.join(places, ROW).drop(ROW).repartitionByRange("position").sortWithinPartitions("position")
+    """Give the documents their place in the training order that follows the sources' target weights."""
+    docs = with_row_numbers(docs).drop(POSITION)
+    places = mix_sources(docs, weights, carried=(ROW,)).select(ROW, F.col("position").alias(POSITION))
+    return docs.join(places, ROW).drop(ROW).repartitionByRange(POSITION).sortWithinPartitions(POSITION)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences that follow the mixed order."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), order="position")
+    """Pack the documents into training sequences that follow the mixed order; each piece names its document's language, if known."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), order=POSITION,
+                label=LANGUAGE if LANGUAGE in docs.columns else None)
 
 
 STAGES = [
