@@ -7,14 +7,18 @@ read text ignore posts whose text is NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import (TERM_PATTERN, normalize_text, post_tokens,
                                     trim_whitespace)
 from spindle.operators.ranking import top_k
-from spindle.sources.files import csv_sink, partitioned_sink
-from spindle.sources.tables import read_table
+from spindle.session import scratch_path
+from spindle.sources.files import (csv_sink, json_scan, json_sink, partitioned_sink, read_lines, read_lossless_csv,
+                                   write_lines, write_lossless_csv)
+from spindle.sources.tables import SCHEMAS, read_table
 
 
 def distinct_posts(tweets: DataFrame) -> DataFrame:
@@ -280,3 +284,41 @@ TWEET_WORD_FREQUENCY_SQL = f"""
 WITH {POSTS_CTE}
 SELECT tweet_id, user_id, len(list_filter(string_split(text, ' '), lambda p: p = '#riverstrong')) AS occurrences FROM texts
 """
+
+
+# ---------------------------------------------------------------- file formats
+
+
+def export_posts(tweets: DataFrame, out_dir: str) -> None:
+    """Write all rows once in each of five formats, one folder per format."""
+    write_lossless_csv(tweets, f"{out_dir}/csv_header")
+    write_lossless_csv(tweets, f"{out_dir}/csv_plain", header=False)
+    write_lossless_csv(tweets, f"{out_dir}/csv_semicolon", sep=";")
+    json_sink(tweets, f"{out_dir}/json")
+    write_lines(tweets, f"{out_dir}/text")
+
+
+def load_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the five folders hold, with the format's name before the four declared columns."""
+    schema = SCHEMAS["tweets"]
+    loaded = {
+        "csv_header": read_lossless_csv(spark, f"{out_dir}/csv_header", schema),
+        "csv_plain": read_lossless_csv(spark, f"{out_dir}/csv_plain", schema, header=False),
+        "csv_semicolon": read_lossless_csv(spark, f"{out_dir}/csv_semicolon", schema, sep=";"),
+        "json": json_scan(spark, f"{out_dir}/json", schema),
+        "text": read_lines(spark, f"{out_dir}/text", schema),
+    }
+    tagged = [df.select(F.lit(name).alias("format"), *schema.names) for name, df in loaded.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def post_file_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all post rows in five file formats and read every set of files back."""
+    out = out_dir or scratch_path(spark, "posts")
+    export_posts(read_table(spark, data_dir, "tweets"), out)
+    return load_posts(spark, out)
+
+
+POST_FILE_RELOAD_SQL = """
+SELECT f.format, t.* FROM (SELECT unnest(['csv_header', 'csv_plain', 'csv_semicolon', 'json', 'text']) AS format) f, tweets t
+"""

@@ -12,10 +12,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-CELL_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("row", T.IntegerType()),
-                            T.StructField("col", T.IntegerType()), T.StructField("text", T.StringType())])
+from pyspark.sql import functions as F
 
 
 class _TableRows(HTMLParser):
@@ -79,7 +76,7 @@ class _TableRows(HTMLParser):
 
     def _finish_cell(self):
         if self._cell is not None and self._row is not None:
-            self._row.append(" ".join("".join(self._cell).split()))
+            self._row.append("".join(self._cell).strip())
         self._cell = None
 
     def _finish_row(self):
@@ -89,10 +86,9 @@ class _TableRows(HTMLParser):
         self._row = None
 
 
-def table_cells(html: str, index: int = 1) -> list[tuple[int, int, str | None]]:
-    """(row, col, text) of the index-th table: the first row sets the width,
-    later all-header rows are dropped, short rows padded with None, long rows
-    cut to the width; rows numbered from 1 after dropping."""
+def table_rows(html: str | None, index: int = 1) -> list[list[str | None]]:
+    """The rows of the index-th table: the first row sets the width, later all-header
+    rows are dropped, short rows padded with None, long rows cut to the width."""
     p = _TableRows(index)
     try:
         p.feed(html or "")
@@ -100,24 +96,21 @@ def table_cells(html: str, index: int = 1) -> list[tuple[int, int, str | None]]:
     except Exception:  # a malformed page yields whatever was parsed before the error
         pass
     p._finish_row()
-    if not p.rows:
-        return []
-    width = len(p.rows[0][0])
-    out, r = [], 0
-    for i, (cells, all_th) in enumerate(p.rows):
-        if i > 0 and all_th:
-            continue
-        r += 1
-        padded = (cells + [None] * width)[:width]
-        out.extend((r, c + 1, t) for c, t in enumerate(padded))
-    return out
+    width = len(p.rows[0][0]) if p.rows else 0
+    return [(cells + [None] * width)[:width] for i, (cells, all_th) in enumerate(p.rows) if i == 0 or not all_th]
+
+
+def extract_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", index: int = 1) -> DataFrame:
+    """``page_id, row, cells``: the kept rows of each page's index-th table, numbered from 1."""
+    def run(batches):
+        for batch in batches:
+            rows = [(page, n, cells) for page, html in zip(batch[id_col], batch[html_col])
+                    for n, cells in enumerate(table_rows(html, index), 1)]
+            yield pd.DataFrame(rows, columns=["page_id", "row", "cells"])
+    return pages.select(id_col, html_col).mapInPandas(run, "page_id long, row int, cells array<string>")
 
 
 def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", index: int = 1) -> DataFrame:
     """Long (page_id, row, col, text) cells of each page's index-th table."""
-    def run(batches):
-        for pdf in batches:
-            rows = [(int(pid), r, c, t) for pid, h in zip(pdf[id_col], pdf[html_col])
-                    for r, c, t in table_cells(h, index)]
-            yield pd.DataFrame(rows, columns=["page_id", "row", "col", "text"])
-    return pages.select(id_col, html_col).mapInPandas(run, CELL_SCHEMA)
+    cells = extract_rows(pages, id_col, html_col, index).select("page_id", "row", F.posexplode("cells").alias("col", "text"))
+    return cells.withColumn("col", F.col("col") + 1)

@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
                       ("o_totalprice", _D), ("o_orderdate", _TS), ("o_orderpriority", _S)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType(), True)),
                           ("label", _I)),
+    "reactor_pages": _schema(("page_id", _L), ("country", _S), ("html", _S)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
     "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S),
                          ("n_chars", _L)),
