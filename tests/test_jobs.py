@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.plans import expression, follows, games, load, posts, scanners, vectors
-from spindle.sources.html import table_cells
+from spindle.sources.html import table_rows
 from spindle.sources.tables import SCHEMAS, read_table
 from spindle.streaming import messages
 from tests.support import sf_dir
@@ -166,12 +166,12 @@ def test_html_table_cells():
       <tr><td>Beta</td><td>BWR</td></tr>
       <tr><td>G</td><td>H</td><td>1</td><td>extra</td></tr>
     </table><table><tr><td>second</td></tr></table></body></html>"""
-    cells = table_cells(page)
-    assert cells[:3] == [(1, 1, "Name"), (1, 2, "Type"), (1, 3, "MW")]
-    assert (2, 1, "Alpha & Co") in cells and (2, 2, "PWR") in cells
-    assert (3, 3, None) in cells
-    assert (4, 3, "1") in cells and all(c <= 3 for _, c, _ in cells)
-    assert table_cells("<p>no table</p>") == []
+    rows = table_rows(page)
+    assert rows[0] == ["Name", "Type", "MW"]
+    assert rows[1] == ["Alpha & Co", "PWR", "900"]
+    assert rows[2] == ["Beta", "BWR", None]
+    assert rows[3] == ["G", "H", "1"] and len(rows) == 4
+    assert table_rows("<p>no table</p>") == []
 
 
 def test_stream_restart_adds_nothing(spark, tmp_path):
