@@ -8,18 +8,21 @@ import pkgutil
 import pytest
 
 import spindle.plans
+import spindle.streaming
 from tests.support import compare_frames, duckdb_query, sf_dir, spark_to_pandas
 
 
 def _pairs():
     out = []
-    for mod in pkgutil.iter_modules(spindle.plans.__path__):
-        m = importlib.import_module(f"spindle.plans.{mod.name}")
+    modules = [f"{package.__name__}.{mod.name}" for package in (spindle.plans, spindle.streaming)
+               for mod in pkgutil.iter_modules(package.__path__)]
+    for name in modules:
+        m = importlib.import_module(name)
         for attr in dir(m):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(m, attr[:-4].lower(), None)
-                if callable(fn):
-                    out.append(pytest.param(fn, getattr(m, attr), id=f"{mod.name}.{fn.__name__}"))
+                if callable(fn) and fn.__module__ == name:
+                    out.append(pytest.param(fn, getattr(m, attr), id=f"{name.split('.')[-1]}.{fn.__name__}"))
     return out
 
 
