@@ -42,10 +42,12 @@ def search_table(df: DataFrame, equals: dict[str, object] | None = None, search:
 
 
 def canonicalize(df: DataFrame, col: str, lookup: DataFrame, raw: str, clean: str) -> DataFrame:
-    """Replace spelling variants through a lookup (de-duplicated on the raw
-    spelling) and drop rows whose value has no mapping."""
-    lk = lookup.select(F.col(raw).alias("_raw"), F.col(clean).alias("_clean")).dropDuplicates(["_raw"])
-    return (df.join(lk, df[col] == lk["_raw"], "inner")
+    """Replace spelling variants through a lookup and drop rows whose value has no mapping.
+
+    No row is repeated: where the lookup gives one spelling several clean forms, the smallest counts.
+    """
+    forms = lookup.groupBy(F.col(raw).alias("_raw")).agg(F.min(clean).alias("_clean"))
+    return (df.join(forms, df[col] == forms["_raw"], "inner")
             .drop(col, "_raw").withColumnRenamed("_clean", col))
 
 

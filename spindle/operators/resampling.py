@@ -9,7 +9,8 @@ result depends on the seed and the row keys, not on partitioning.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -115,3 +116,39 @@ def bootstrap_lines(df: DataFrame, key: str, x: str, y: str, replicates: int, se
                  F.col("a").alias("sd")),
         F.struct(F.lit("slope").alias("coefficient"), F.lit(full.slope).cast("double").alias("estimate"),
                  F.col("b").alias("sd")))))
+
+
+def least_squares(products: np.ndarray, terms: int) -> np.ndarray:
+    """Coefficients from the sums of products of each pair of terms, followed by those of each term with y.
+    Terms that the rows cannot tell apart share their effect."""
+    square = np.zeros((terms, terms))
+    rows, columns = np.triu_indices(terms)
+    square[rows, columns] = square[columns, rows] = products[:len(rows)]
+    return np.linalg.lstsq(square, products[len(rows):], rcond=None)[0]
+
+
+def bootstrap_regression(df: DataFrame, terms: list[str], y: str, key: str, replicates: int, seed: int) -> DataFrame:
+    """``term, effect, error``: least squares of ``y`` on ``terms`` without intercept.
+
+    ``error`` is the coefficient's population deviation over replicates, each of
+    which draws as many rows as there are, with replacement. A replicate is
+    reduced to its sums of products, so its rows are never written out. Keys must be
+    unique. Without rows both are NULL, and without replicates ``error`` is.
+    """
+    products = {f"_{i}": F.col(a) * F.col(b) for i, (a, b) in
+                enumerate([*combinations_with_replacement(terms, 2), *[(t, y) for t in terms]])}
+    rows, names = df.select(key, *[c.cast("double").alias(name) for name, c in products.items()]), list(products)
+    count, *sums = rows.agg(F.count("*"), *[F.sum(name) for name in names]).first()
+    effects = least_squares(np.array(sums, dtype="float64"), len(terms)).tolist() if count else [None] * len(terms)
+    found = df.sparkSession.createDataFrame([*zip(terms, effects)], "term string, effect double")
+    if not count or not replicates:
+        return found.withColumn("error", F.lit(None).cast("double"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for sums in batch[names].to_numpy():
+                yield pd.DataFrame({"term": terms, "value": least_squares(sums, len(terms))})
+
+    errors = (replicate_sums(rows, key, names, count, count, replicates, seed, replacement=True)
+              .mapInPandas(solve, "term string, value double").groupBy("term").agg(F.stddev_pop("value").alias("error")))
+    return found.join(errors, "term")

@@ -8,15 +8,24 @@ table is a fixed-size dimension (a few hundred rows), so it is broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spindle.functions.columns import (haversine_km, hours_of_day, minutes_between, normal_pdf,
                                        seeded_hash)
 from spindle.functions.distributions import t_two_sided_p_udf
+from spindle.functions.text import trim_whitespace
 from spindle.operators.dedup import drop_copies, first_by_key_sql
 from spindle.operators.quantiles import join_null_safe, moments, quantiles_of_counts, value_counts
-from spindle.operators.resampling import bootstrap_lines, permutation_mean_difference
+from spindle.operators.ranking import top_k
+from spindle.operators.relational import canonicalize
+from spindle.operators.resampling import bootstrap_lines, bootstrap_regression, permutation_mean_difference
+from spindle.plans.load import daylight_hours
+from spindle.session import scratch_path
+from spindle.sources.files import csv_sink, read_lines, write_lines
 from spindle.sources.tables import read_table
 
 TRIP_COLS = ["sdate", "edate", "sstation", "estation", "bikeno", "client"]
@@ -439,3 +448,96 @@ p AS (SELECT s.station_name AS station_i, e.station_name AS station_j,
 q AS (SELECT *, exp(-distance_km * distance_km / (2 * 0.5 * 0.5)) AS raw FROM p WHERE distance_km <= 1.5)
 SELECT station_i, station_j, distance_km, raw / sum(raw) OVER (PARTITION BY station_i) AS affinity FROM q
 """
+
+
+# ---------------------------------------------------------------- station network from text
+
+
+EDGE_SCHEMA = T.StructType([T.StructField("sstation", T.StringType()), T.StructField("estation", T.StringType())])
+
+
+def write_trip_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """One text line per trip with a known end: start and end station."""
+    write_lines(_trips(spark, data_dir).where(F.col("estation").isNotNull()).select(*EDGE_SCHEMA.names), out_dir)
+
+
+def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
+    """Undirected edges from text lines naming two nodes; repeated and reversed lines merge into one edge."""
+    ends = F.least("sstation", "estation"), F.greatest("sstation", "estation")
+    return (read_lines(spark, path, EDGE_SCHEMA).groupBy(ends[0].alias("station_a"), ends[1].alias("station_b"))
+            .agg(F.count("*").alias("trips")))
+
+
+def network_size(edges: DataFrame) -> DataFrame:
+    """One row: the numbers of stations and edges."""
+    return edges.select(F.explode(F.array("station_a", "station_b")).alias("station")).agg(
+        F.countDistinct("station").alias("stations")).crossJoin(edges.agg(F.count("*").alias("edges")))
+
+
+def station_edge_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The station network, loaded from text lines of trips."""
+    out = out_dir or scratch_path(spark, "trip-lines")
+    write_trip_lines(spark, data_dir, out)
+    return read_edge_list(spark, out)
+
+
+STATION_EDGE_LIST_SQL = f"""
+WITH {TRIPS_CTE}
+SELECT least(sstation, estation) AS station_a, greatest(sstation, estation) AS station_b, count(*) AS trips
+FROM trips WHERE estation IS NOT NULL GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- busiest stations
+
+
+def busiest_station_months(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Trips per month from the ``k`` busiest listed start stations; names may differ from the list by outer white space."""
+    stations = read_table(spark, data_dir, "bike_stations").select(
+        trim_whitespace("station_name").alias("raw"), trim_whitespace("station_name").alias("station"))
+    trips = _trips(spark, data_dir).select(trim_whitespace("sstation").alias("station"), F.month("sdate").alias("month"))
+    months = canonicalize(trips, "station", stations, "raw", "station").groupBy("station", "month").agg(F.count("*").alias("trips"))
+    totals = months.groupBy("station").agg(F.sum("trips").alias("_all"))
+    return months.join(top_k(totals, [F.desc("_all"), F.asc("station")], k), "station", "left_semi").select("station", "month", "trips")
+
+
+BUSIEST_STATION_MONTHS_SQL = f"""
+WITH {TRIPS_CTE},
+named AS (SELECT regexp_replace(sstation, '^\\s+|\\s+$', '', 'g') AS station, month(sdate)::INTEGER AS month FROM trips),
+listed AS (SELECT * FROM named WHERE station IN (SELECT regexp_replace(station_name, '^\\s+|\\s+$', '', 'g') FROM bike_stations)),
+top AS (SELECT station FROM listed GROUP BY 1 ORDER BY count(*) DESC, station LIMIT 6)
+SELECT station, month, count(*) AS trips FROM listed WHERE station IN (SELECT station FROM top) GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- daily totals
+
+
+DAY_TERMS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun", "daylight_hrs", "annual"]
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``date, total`` and the regression's terms for every date from the first to the last start."""
+    counts = _trips(spark, data_dir).groupBy(F.to_date("sdate").alias("date")).agg(F.count("*").alias("_trips"))
+    span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    dates = span.select("first", F.explode(F.sequence("first", "last")).alias("date"))
+    weekdays = [(F.weekday("date") == i).cast("double").alias(name) for i, name in enumerate(DAY_TERMS[:7])]
+    return (dates.join(counts, "date", "left")
+            .select("date", F.coalesce("_trips", F.lit(0)).alias("total"), *weekdays,
+                    daylight_hours(F.col("date")).alias("daylight_hrs"), (F.datediff("date", "first") / 365.0).alias("annual")))
+
+
+def daily_trip_regression(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
+    """Least-squares effect of each term on the daily number of trips, with its bootstrap error over resampled days."""
+    return bootstrap_regression(daily_totals(spark, data_dir), DAY_TERMS, "total", "date", replicates, SEED)
+
+
+def write_daily_trip_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every day's total beside the number of trips that the regression predicts."""
+    days = daily_totals(spark, data_dir)
+    effects = (bootstrap_regression(days, DAY_TERMS, "total", "date", 0, SEED)
+               .agg(F.map_from_entries(F.collect_list(F.struct("term", "effect"))).alias("_effect")))  # nine entries
+    predicted = reduce(lambda a, b: a + b, [F.col(t) * F.col("_effect")[t] for t in DAY_TERMS])
+    out = days.crossJoin(F.broadcast(effects)).select("date", "total", predicted.alias("predicted"))
+    csv_sink(out, out_dir)
+    return out

@@ -10,18 +10,23 @@ all run on G.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.clustering import PowerIterationClustering
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spindle.operators import graph as gr
 from spindle.operators.ranking import top_k_per_group_salted
 from spindle.operators.upsert import latest_per_key, upsert_into_folder
-from spindle.sources.files import json_sink
+from spindle.session import cached, scratch_path
+from spindle.sources.files import json_scan, json_sink
 from spindle.sources.tables import read_table
 
 CELEBRITIES = list(range(7000000001, 7000000026))
 CRAWL_SEEDS = [7000000001, 7000000002]
+FOLLOW_MAP = T.MapType(T.StringType(), T.ArrayType(T.LongType()))
 
 
 def _friend_set(c: str = "friends_id"):
@@ -464,3 +469,62 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     q = inside / m2 - (a.agg(F.sum(F.col("a") * F.col("a"))).first()[0] or 0.0)
     return comm.select(F.col("id").alias("user_id"), F.col("c").alias("community"),
                        F.lit(float(q)).alias("modularity"))
+
+
+# ---------------------------------------------------------------- stored maps and reach
+
+
+def write_follow_maps(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """One JSON document per account: a map from its id to the ids it follows."""
+    lists = _current(spark, data_dir).select(F.create_map(F.col("user_id").cast("string"), "friends_id").alias("follows"))
+    json_sink(lists, out_dir)
+
+
+def read_map_links(spark: SparkSession, path: str) -> DataFrame:
+    """``a_id, b_id``: undirected links from stored maps of account to followed accounts; a link in both directions is one."""
+    maps = json_scan(spark, path, T.StructType([T.StructField("follows", FOLLOW_MAP)]))
+    links = maps.select(F.explode("follows").alias("user", "friends")).select(
+        F.col("user").cast("long").alias("user"), F.explode("friends").alias("friend"))
+    return links.select(F.least("user", "friend").alias("a_id"), F.greatest("user", "friend").alias("b_id")).distinct()
+
+
+def follow_map_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The follower network's links with both accounts' screen names, from its stored maps."""
+    out = out_dir or scratch_path(spark, "follow-maps")
+    write_follow_maps(spark, data_dir, out)
+    links = read_map_links(spark, out)
+    for side in "ab":
+        names = _current(spark, data_dir).select(F.col("user_id").alias(f"{side}_id"), F.col("screen_name").alias(f"{side}_name"))
+        links = links.join(names, f"{side}_id", "left")
+    return links.select("a_id", "b_id", "a_name", "b_name")
+
+
+FOLLOW_MAP_LINKS_SQL = f"""
+WITH {CURRENT_CTE},
+l AS (SELECT DISTINCT least(src, dst) AS a_id, greatest(src, dst) AS b_id FROM fe)
+SELECT a_id, b_id, a.screen_name AS a_name, b.screen_name AS b_name
+FROM l LEFT JOIN cur a ON a.user_id = a_id LEFT JOIN cur b ON b.user_id = b_id
+"""
+
+
+def widest_reach_accounts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` accounts chosen one by one, each with the most followers that the earlier ones don't reach.
+
+    Every follower keeps its list in one row, so a round drops those already
+    reached and counts the rest; nothing is joined.
+    """
+    lists = _current(spark, data_dir).select(F.array_except("friends_id", F.array("user_id")).alias("follows"))
+    left = lists = cached(spark, lists.where(F.size("follows") > 0))
+    chosen: list[tuple[int, int]] = []
+    while len(chosen) < k:
+        counts = left.select(F.explode("follows").alias("user_id")).groupBy("user_id").agg(F.count("*").alias("n"))
+        best = counts.orderBy(F.desc("n"), "user_id").first()
+        if best is None:
+            break
+        chosen.append(tuple(best))
+        left = left.where(~F.array_contains("follows", F.lit(best["user_id"])))
+    ids = [user for user, _ in chosen]
+    followers = lists.agg(*[F.count_if(F.array_contains("follows", F.lit(user))) for user in ids]).first() if ids else []
+    rows = zip(range(1, k + 1), ids, followers, [n for _, n in chosen], accumulate(n for _, n in chosen))
+    lists.unpersist()
+    return spark.createDataFrame([*rows], "rank int, user_id long, followers long, new_followers long, reached long")

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.functions.columns import seeded_uniform
+from spindle.functions.columns import safe_divide, seeded_uniform
 from spindle.models.ridge import cv_ridge_logistic, one_se_choice
 from spindle.operators.ranking import rank_average
 from spindle.operators.timeseries import expanding_prior_means, join_asof
@@ -123,6 +123,45 @@ ra AS (
 RANKING_AS_OF_GAME_SQL = f"WITH {RANKS_CTE} SELECT * FROM ra"
 
 
+def rating_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rating system: the games in which it ranked both teams, and how often the better-ranked team won."""
+    games = _games(spark, data_dir).groupBy(*GAME_KEY).agg(F.count("*").alias("_games"))  # a pair may meet twice on one day
+    total = games.agg(F.sum("_games")).first()[0] or 0
+    rankings = read_table(spark, data_dir, "team_rankings").where(F.col("ordinal_rank").isNotNull())
+    systems = [row[0] for row in rankings.select("system_name").distinct().collect()]  # a few codes
+    w, l = F.col("w_rank"), F.col("l_rank")
+    counts = (ranks_as_of(games, rankings, systems).join(games, GAME_KEY).groupBy("system_name").agg(
+        F.sum(F.when(w.isNotNull() & l.isNotNull(), F.col("_games")).otherwise(0)).alias("ranked"),
+        F.sum(F.when(w != l, F.col("_games")).otherwise(0)).alias("decided"),
+        F.sum(F.when(w < l, F.col("_games")).otherwise(0)).alias("right")))
+    found = rankings.select("system_name").distinct().join(counts, "system_name", "left").fillna(0, ["ranked", "decided", "right"])
+    return found.select("system_name", "ranked", "decided", "right",
+                        safe_divide(F.col("ranked"), F.lit(total)).alias("coverage"),
+                        safe_divide(F.col("right"), F.col("decided")).alias("accuracy"))
+
+
+RATING_SYSTEM_ACCURACY_SQL = f"""
+WITH {GAMES_CTE},
+r AS (SELECT season, ranking_day_num, system_name, team_id, min(ordinal_rank) AS ordinal_rank
+      FROM team_rankings WHERE ordinal_rank IS NOT NULL GROUP BY 1, 2, 3, 4),
+g AS (SELECT row_number() OVER () AS game, season, day_num, w_team_id, l_team_id FROM games),
+s AS (SELECT DISTINCT system_name FROM r),
+sides AS (
+  SELECT game, system_name, max(CASE WHEN won THEN ordinal_rank END) AS w, max(CASE WHEN NOT won THEN ordinal_rank END) AS l
+  FROM (SELECT t.game, t.won, s.system_name, r.ordinal_rank
+        FROM (SELECT game, season, day_num - 1 AS day_num, w_team_id AS team_id, true AS won FROM g
+              UNION ALL SELECT game, season, day_num - 1, l_team_id, false FROM g) t CROSS JOIN s
+        ASOF JOIN r ON r.season = t.season AND r.team_id = t.team_id AND r.system_name = s.system_name
+                   AND t.day_num >= r.ranking_day_num)
+  GROUP BY 1, 2),
+c AS (SELECT system_name, count(*) FILTER (w IS NOT NULL AND l IS NOT NULL) AS ranked, count(*) FILTER (w <> l) AS decided,
+             count(*) FILTER (w < l) AS right_ FROM sides GROUP BY 1)
+SELECT system_name, coalesce(ranked, 0) AS ranked, coalesce(decided, 0) AS decided, coalesce(right_, 0) AS right,
+       ranked / nullif((SELECT count(*) FROM g), 0) AS coverage, right_ / nullif(decided, 0) AS accuracy
+FROM s LEFT JOIN c USING (system_name)
+"""
+
+
 # ---------------------------------------------------------------- prior means
 
 

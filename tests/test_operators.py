@@ -284,3 +284,24 @@ def test_zip_columns_pairs_rows_by_position(spark):
     right = spark.range(0, 1200).selectExpr("cast(id + 100000 as string) as b").repartition(5)
     got = {r["a"]: r["b"] for r in zip_columns(left, right, "a", "b").collect()}
     assert got == {3 * i: str(100000 + i) for i in range(1000)}
+
+
+def test_bootstrap_regression_matches_numpy(spark):
+    from spindle.operators.resampling import bootstrap_regression
+    draw = np.random.default_rng(8)
+    x = np.c_[np.ones(300), draw.normal(size=(300, 2))]
+    y = x @ [5.0, -2.0, 0.5] + draw.normal(size=300)
+    rows = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, a double, b double, c double, y double")
+    got = {r["term"]: r for r in bootstrap_regression(rows, ["a", "b", "c"], "y", "id", 1000, 1).collect()}
+    samples = [draw.integers(0, 300, 300) for _ in range(2000)]
+    errors = np.std([np.linalg.lstsq(x[s], y[s], rcond=None)[0] for s in samples], axis=0)
+    for term, effect, error in zip("abc", np.linalg.lstsq(x, y, rcond=None)[0], errors):
+        assert got[term]["effect"] == pytest.approx(effect, rel=1e-9) and got[term]["error"] == pytest.approx(error, rel=0.15)
+    assert [r["effect"] for r in bootstrap_regression(rows.where("false"), ["a"], "y", "id", 9, 1).collect()] == [None]
+
+
+def test_canonicalize_repeats_no_row(spark):
+    from spindle.operators.relational import canonicalize
+    names = spark.createDataFrame([("x", "X2"), ("x", "X1"), ("y", "Y")], "raw string, clean string")
+    rows = spark.createDataFrame([("x",), ("x",), ("z",), (None,)], "name string")
+    assert [r["name"] for r in canonicalize(rows, "name", names, "raw", "clean").collect()] == ["X1", "X1"]
