@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.columns import seconds_between
+from spindle.models.evaluation import regression_metrics, reported
 from spindle.sources.tables import read_table
 
 WINDOW = 200
@@ -345,7 +346,7 @@ def load_forecast_next_hour(spark: SparkSession, data_dir: str, length: int = WI
     Scaling uses each zone's training readings only. A linear model over the
     lag window is fitted on windows lying wholly in the training part and
     applied to every test reading that has ``length`` earlier readings.
-    Predictions are returned in megawatts."""
+    Predictions are returned in megawatts; their RMSE, MAE and R2 are logged."""
     s = min_max_scaled(time_split(_series(spark, data_dir)))
     scaled = s.select("zone", "ts", F.col("scaled").alias("mw"))
     windows = lag_windows(scaled, length).select("zone", "ts", "inputs")
@@ -357,15 +358,8 @@ def load_forecast_next_hour(spark: SparkSession, data_dir: str, length: int = WI
                              elasticNetParam=0.0, solver="normal").fit(train)
     pred = model.transform(test)
     span = F.col("hi") - F.col("lo")
-    return pred.select("zone", "ts", F.col("mw").alias("actual"),
-                       (F.col("prediction") * span + F.col("lo")).alias("predicted"))
-
-
-def forecast_metrics(pred: DataFrame) -> DataFrame:
-    """Test RMSE, MAE and R2 of a forecast (actual, predicted)."""
-    err = F.col("predicted") - F.col("actual")
-    return pred.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-                    (1 - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop("actual"))).alias("r2"))
+    pred = pred.select("zone", "ts", F.col("mw").alias("actual"), (F.col("prediction") * span + F.col("lo")).alias("predicted"))
+    return reported("load_forecast_next_hour", pred, lambda p: regression_metrics(p, "actual", "predicted"))
 
 
 def load_boosted_regression(spark: SparkSession, data_dir: str, max_iter: int = 50) -> DataFrame:

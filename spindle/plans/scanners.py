@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.models.evaluation import accuracy, classification_report, weighted_f1
@@ -351,10 +352,41 @@ def mirai_random_forest(spark: SparkSession, data_dir: str, trees: int = 100) ->
     return _prob_output(_fit_predict(rf, spark, data_dir, scaled=False))
 
 
+#: Share of the largest variance that naive Bayes adds to every variance, so that none is 0.
+SMOOTHING = 1e-9
+
+
+def gaussian_bayes(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+    """The rows whose ``part`` is 'test', with the ``probability`` that the boolean ``label`` is true.
+
+    Learned from the 'train' rows: the classes' shares, and each feature's mean
+    and population variance within each class.
+    """
+    train = rows.where(F.col("part") == "train")
+    moments = [f(c).alias(f"{name}_{c}") for c in features for name, f in (("m", F.avg), ("v", F.var_pop))]
+    classes = train.groupBy(label).agg(F.count("*").alias("n"), *moments).collect()  # two rows
+    widest = train.select(F.greatest(*[F.var_pop(c) for c in features], F.lit(0.0))).first()[0]
+    extra = max(SMOOTHING * widest, 1e-300)
+
+    def log_density(c: Row) -> Column:
+        terms = [(F.col(f) - c[f"m_{f}"]) ** 2 / (c[f"v_{f}"] + extra) + math.log(c[f"v_{f}"] + extra) for f in features]
+        return F.lit(math.log(c["n"])) - reduce(Column.__add__, terms) / 2
+
+    found = {c[label]: log_density(c) for c in classes}
+    if len(found) == 2:
+        probability = 1 / (1 + F.exp(found[False] - found[True]))
+    else:
+        probability = F.lit(1.0 if True in found else 0.0)
+    return rows.where(F.col("part") == "test").withColumn("probability", probability)
+
+
 def mirai_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaussian naive Bayes with class priors from the training shares."""
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
-    return _prob_output(_fit_predict(nb, spark, data_dir))
+    """Gaussian naive Bayes on the logarithms of all numeric columns."""
+    s = _scanners(spark, data_dir).where(F.col("mirai").isNotNull())
+    s = stratified_split(s, "mirai", "scanner_id", 0.3, SEED)
+    logged = s.select("scanner_id", "mirai", "part", *[F.log1p(F.col(c).cast("double")).alias(c) for c in NUMERIC])
+    found = gaussian_bayes(logged, NUMERIC, "mirai")
+    return found.select("scanner_id", "mirai", "probability", (F.col("probability") >= 0.5).alias("prediction"))
 
 
 MLP_ITERATIONS = [5, 10, 20, 40]
