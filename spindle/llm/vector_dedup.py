@@ -20,6 +20,10 @@ MIN_COSINE = 0.9
 WINDOW = 40
 #: Share of the pairs at exactly ``MIN_COSINE`` that the passes may miss by expectation.
 MISSED = 0.02
+#: More passes follow until this share of the links of some sample vectors is found.
+RECALL = 0.95
+#: Vectors whose links are looked up among all vectors to measure that share.
+MEASURED = 512
 HASH_BITS = 62
 SEED = 20_240
 #: Vectors of one group that meet as one side of a matrix product.
@@ -59,13 +63,13 @@ def usable_vectors(rows: DataFrame, vector: str) -> DataFrame:
     return rows.select("_id", vector).mapInPandas(scale, "_id long, _size int, _vector binary")
 
 
-def hashed(vectors: DataFrame, passes: int) -> DataFrame:
+def hashed(vectors: DataFrame, passes: range) -> DataFrame:
     """One row per vector and pass; ``_hash`` joins the signs of random projections, first sign first."""
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby("_size"):
                 units = unit_vectors(part["_vector"])
-                for p in range(passes):
+                for p in passes:
                     planes = np.random.default_rng([SEED, p, int(size)]).standard_normal((int(size), HASH_BITS))
                     signs = (units @ planes > 0).astype(np.int64)
                     yield pd.DataFrame({"_pass": p, "_size": part["_size"], "_hash": signs @ (1 << np.arange(HASH_BITS)[::-1]),
@@ -125,6 +129,27 @@ def sorted_pass_links(keyed: DataFrame, partitions: int) -> DataFrame:
     return found.where(F.col("a").isNotNull()).select("a", "b").union(borders)
 
 
+def measured_recall(vectors: DataFrame, groups: DataFrame) -> float:
+    """The share of the links of ``MEASURED`` vectors, each compared with all vectors, that lie within the groups found."""
+    some = vectors.orderBy(F.xxhash64(F.lit(SEED), "_id")).limit(MEASURED).toPandas()
+    sides = {size: (part["_id"].to_numpy(), unit_vectors(part["_vector"])) for size, part in some.groupby("_size")}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, part in batch.groupby("_size"):
+                if size in sides:
+                    ids, units = sides[size]
+                    row, column = np.nonzero(unit_vectors(part["_vector"]) @ units.T >= MIN_COSINE)
+                    yield pd.DataFrame({"a": part["_id"].to_numpy()[row], "b": ids[column]})
+
+    links = vectors.mapInPandas(compare, "a long, b long").where("a <> b")
+    for side in "ab":
+        links = links.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+    together = F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))
+    found = links.agg(F.avg(together.cast("double"))).first()[0]
+    return 1.0 if found is None else found
+
+
 def link_counts(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     """``_id, n_links``: how many vectors of its group each vector is linked with, without pairing a tight group.
 
@@ -182,7 +207,9 @@ def vector_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embed
 
     The vectors are sorted several times, each time by other random hashes, and
     compared with their neighbours in that order. Verified links of all passes
-    form groups, and inside a group every link is counted.
+    form groups, and inside a group every link is counted. Where very many vectors
+    are alike, neighbours in order are seldom the nearest ones. So the share of links
+    found is measured, and the number of passes doubles until it is high enough.
 
     Returns ``key, n_links, component_id, kept``, one row per input row. Vectors
     that are null, zero, or hold null or non-finite components link with
@@ -192,9 +219,13 @@ def vector_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embed
     rows = rows.select(F.col(key).cast("long").alias("_id"), F.col(vector).alias("_raw"))
     vectors = cut(usable_vectors(rows, "_raw"))
     total = vectors.count()
-    passes = passes_for(total)
-    links = sorted_pass_links(hashed(vectors, passes), max(1, math.ceil(passes * total / 50_000)))
-    groups = cut(connected_components(links))
+    passes, groups = range(passes_for(total)), None
+    while True:
+        found = sorted_pass_links(hashed(vectors, passes), max(1, math.ceil(len(passes) * total / 50_000)))
+        groups = cut(connected_components(found if groups is None else found.union(groups)))
+        if measured_recall(vectors, groups) >= RECALL:
+            break
+        passes = range(passes.stop, 2 * passes.stop)
     counts = link_counts(vectors, groups)
     return (rows.select("_id").join(groups.withColumnRenamed("node", "_id"), "_id", "left").join(counts, "_id", "left")
             .select(F.col("_id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
