@@ -124,11 +124,12 @@ class Suffixes:
     def classes(self, windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows in an order that puts equal ones side by side, and the places where a class of equal ones starts.
 
-        Windows are grouped by anchor and first bytes, then sorted within their
+        Windows are grouped by anchor, first and last bytes, then sorted within their
         group. The order found is checked byte by byte. Should colliding hashes
         have spoilt it, all windows are sorted by their bytes instead.
         """
-        key = mixed(anchor ^ self.eight[self.start[windows]].astype(np.uint64) * np.uint64(BASE))
+        plain, at = self.eight.view("=u8"), self.start[windows]
+        key = mixed(mixed(anchor ^ plain[at] * np.uint64(BASE)) ^ plain[at + self.length - 8])
         order = np.argsort(key)
         windows, key = windows[order], key[order]
         new = np.r_[True, key[1:] != key[:-1]]
