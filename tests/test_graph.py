@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spindle.operators import graph as gr
 from spindle.plans.bikes import trip_distances
 from spindle.plans.follows import common_neighbours
-from spindle.plans.vectors import density_clusters
+from spindle.operators.density import density_clusters
 
 
 def _random_graph(n=30, p=0.12, seed=0):

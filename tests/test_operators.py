@@ -231,7 +231,7 @@ def test_row_ids_tell_where_nulls_stand(spark):
 
 
 def test_tied_neighbours_come_in_id_order(spark):
-    from spindle.plans.vectors import knn_join
+    from spindle.operators.neighbors import knn_join
 
     stored = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(60, 0, -1)], "vec_id long, v array<double>").coalesce(1)
     queries = spark.createDataFrame([(0, [0.0, 0.0])], "vec_id long, v array<double>")
@@ -239,7 +239,7 @@ def test_tied_neighbours_come_in_id_order(spark):
 
 
 def test_blocks_find_the_nearest_neighbours(spark):
-    from spindle.plans.vectors import knn_join
+    from spindle.operators.neighbors import knn_join
 
     points = np.random.default_rng(3).normal(size=(300, 4))
     df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
