@@ -21,6 +21,7 @@ from spindle.models.evaluation import regression_metrics, reported
 from spindle.sources.tables import read_table
 
 WINDOW = 200
+CHUNK = 1000  # readings whose windows are built together
 TRAIN_SHARE = 0.9
 
 
@@ -45,16 +46,31 @@ def _by_time():
 # ---------------------------------------------------------------- windows and splits
 
 
-def lag_windows(series: DataFrame, length: int = WINDOW) -> DataFrame:
+def numbered(series: DataFrame) -> DataFrame:
+    """Add ``_i``, the reading's place in its zone from 0. Each month of a zone is
+    numbered on its own; only the months' sizes are added up per zone."""
+    months = series.withColumn("_month", F.date_trunc("month", "ts"))
+    earlier = Window.partitionBy("_z").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (months.groupBy(F.col("zone").alias("_z"), F.col("_month").alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    within = F.row_number().over(Window.partitionBy("zone", "_month").orderBy("ts"))
+    return (months.withColumn("_k", within - 1)
+            .join(starts, F.col("zone").eqNullSafe(F.col("_z")) & F.col("_month").eqNullSafe(F.col("_m")))
+            .select(*series.columns, (F.col("_start") + F.col("_k")).alias("_i")))
+
+
+def lag_windows(series: DataFrame, length: int = WINDOW, chunk: int = CHUNK) -> DataFrame:
     """Per zone and reading with at least ``length`` earlier readings:
     (zone, window_start, ts, inputs, target), where ``inputs`` are the
     ``length`` readings before the target reading at ``ts``.
 
-    Each zone's ordered series (bounded by its time span) is gathered once as
-    two arrays and the windows are cut with array slices inside one generator,
-    which avoids re-aggregating a sliding frame for every row.
+    A zone is cut into chunks of ``chunk`` readings. A chunk also holds the ``length``
+    readings after it, so the windows that start in it are cut from it alone, and no
+    task gathers more than a chunk however long the series is.
     """
-    arr = (series.groupBy("zone").agg(F.array_sort(F.collect_list(F.struct("ts", "mw"))).alias("_s"))
+    first = F.floor(F.greatest(F.col("_i") - length, F.lit(0)) / chunk)
+    chunks = numbered(series).withColumn("_chunk", F.explode(F.sequence(first, F.floor(F.col("_i") / chunk))))
+    arr = (chunks.groupBy("zone", "_chunk").agg(F.array_sort(F.collect_list(F.struct("_i", "ts", "mw"))).alias("_s"))
            .select("zone", F.col("_s.ts").alias("_ts"), F.col("_s.mw").alias("_mw"))
            .where(F.size("_mw") > length))
     cut = F.transform(

@@ -289,3 +289,15 @@ def test_modularity_value_matches_communities(spark):
     q = inside / m2 - sum((t / m2) ** 2 for t in tot.values())
     assert next(iter(comm.values()))[1] == pytest.approx(q, abs=1e-9)
     assert q > 0
+
+
+def test_windows_do_not_depend_on_chunks(spark):
+    rows = [("a", hour, float(hour)) for hour in range(0, 2400, 3)] + [(None, hour, -float(hour)) for hour in range(60)]
+    series = (spark.createDataFrame(rows, "zone string, hour int, mw double")
+              .selectExpr("zone", "timestamp_seconds(1577836800 + hour * 3600) AS ts", "mw"))
+    got = {(r["zone"], r["target"]): r["inputs"] for r in load.lag_windows(series, length=25, chunk=10).collect()}
+    want = {}
+    for zone in ("a", None):
+        values = [mw for z, _, mw in rows if z == zone]
+        want |= {(zone, values[i]): values[i - 25:i] for i in range(25, len(values))}
+    assert got == want
