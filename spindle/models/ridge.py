@@ -1,10 +1,10 @@
 """Cross-validated ridge logistic regression along a penalty path.
 
-All (fold, lambda) models are fitted together by Newton's method: each
-iteration is one Spark aggregation that, for every row and every model that
-trains on the row's fold complement, adds the row's gradient and Hessian
-contributions, grouped by model. Only the small per-model sums (p + p(p+1)/2
-numbers) return to the driver, where each model takes its Newton step. The
+All (fold, lambda) models are fitted together by Newton's method. In each
+iteration a task scores its rows with all models in one matrix product and adds
+up every model's gradient and Hessian; rows are never repeated per model. Spark
+adds the tasks' sums, and only (p + 1) + (p + 1)^2 numbers per model
+return to the driver, where each model takes its Newton step. The
 objective matches MLlib's: mean log loss + lambda / 2 * |beta|^2 with the
 intercept unpenalised, on standardised features.
 """
@@ -12,8 +12,10 @@ intercept unpenalised, on standardised features.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,33 @@ def _models_frame(spark: SparkSession, betas: dict, p: int) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def newton_sums(data: DataFrame, p: int, left_out: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of every model's log loss, summed over the rows outside its fold.
+
+    ``data`` holds ``x1`` to ``xp``, ``y`` and the fold ``f``; model m leaves out fold
+    ``left_out[m]`` and has the coefficients ``beta[m]``, the intercept first.
+    """
+    models, width = len(beta), p + 1
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((models, width + width * width))
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[[f"x{i}" for i in range(1, width)]].to_numpy(float)])
+            used = batch["f"].to_numpy()[:, None] != left_out
+            chance = 1.0 / (1.0 + np.exp(-np.clip(x @ beta.T, -700, 700)))
+            sums[:, :width] += (np.where(used, chance - batch["y"].to_numpy()[:, None], 0.0)).T @ x
+            products = (x[:, :, None] * x[:, None, :]).reshape(len(x), width * width)
+            sums[:, width:] += np.where(used, chance * (1.0 - chance), 0.0).T @ products
+        yield pd.DataFrame({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    added = data.mapInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
+    total = np.zeros(models * (width + width * width))
+    for r in added:
+        total[r["place"]] = r["value"]
+    total = total.reshape(models, -1)
+    return total[:, :width], total[:, width:].reshape(models, width, width)
+
+
 def cv_ridge_logistic(spark: SparkSession, df: DataFrame, features: list[str], label: str,
                       fold: str, folds: int, lambdas: list[float], iterations: int = 60):
     """Returns per lambda: (lambda, mean held-out log loss, standard error over
@@ -31,41 +60,25 @@ def cv_ridge_logistic(spark: SparkSession, df: DataFrame, features: list[str], l
     ``features``, a 0/1 ``label`` and an integer ``fold``."""
     p = len(features)
     data = df.select(*[F.col(c).cast("double").alias(f"x{i + 1}") for i, c in enumerate(features)],
-                     F.col(label).cast("double").alias("y"), F.col(fold).alias("f")).persist()
+                     F.col(label).cast("double").alias("y"), F.col(fold).cast("int").alias("f")).persist()
     sizes = {r["f"]: r["n"] for r in data.groupBy("f").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    betas = {(k, j): np.zeros(p + 1) for k in range(folds) for j in range(len(lambdas))}
-    xs = [F.lit(1.0)] + [F.col(f"x{i}") for i in range(1, p + 1)]
-    pairs = [(a, b) for a in range(p + 1) for b in range(a, p + 1)]
+    keys = [(k, j) for k in range(folds) for j in range(len(lambdas))]
+    left_out = np.array([k for k, _ in keys])
+    rows = np.array([max(1, sum(sizes.values()) - sizes.get(k, 0)) for k, _ in keys])
+    penalty = np.array([[0.0] + [lambdas[j]] * p for _, j in keys])
+    beta = np.zeros((len(keys), p + 1))
     for _ in range(iterations):
-        models = F.broadcast(_models_frame(spark, betas, p))
-        j = data.join(models, data["f"] != models["k"])
-        eta = sum((xs[i] * F.col(f"b{i}") for i in range(p + 1)), F.lit(0.0))
-        j = j.withColumn("_p", 1.0 / (1.0 + F.exp(-eta)))
-        j = j.withColumn("_w", F.col("_p") * (1.0 - F.col("_p")))
-        sums = j.groupBy("k", "j").agg(
-            *[F.sum((F.col("_p") - F.col("y")) * xs[i]).alias(f"g{i}") for i in range(p + 1)],
-            *[F.sum(F.col("_w") * xs[a] * xs[b]).alias(f"h{a}_{b}") for a, b in pairs]).collect()
-        step_size = 0.0
-        for r in sums:
-            key = (r["k"], r["j"])
-            n = total - sizes.get(r["k"], 0)
-            lam = lambdas[r["j"]]
-            beta = betas[key]
-            pen = np.full(p + 1, lam)
-            pen[0] = 0.0
-            g = np.array([r[f"g{i}"] for i in range(p + 1)]) / n + pen * beta
-            h = np.zeros((p + 1, p + 1))
-            for a, b in pairs:
-                h[a, b] = h[b, a] = r[f"h{a}_{b}"] / n
-            h += np.diag(pen) + 1e-10 * np.eye(p + 1)
-            delta = np.linalg.solve(h, g)
-            betas[key] = beta - delta
-            step_size = max(step_size, float(np.max(np.abs(delta))))
-        if step_size < 1e-8:
+        gradient, hessian = newton_sums(data, p, left_out, beta)
+        g = gradient / rows[:, None] + penalty * beta
+        h = hessian / rows[:, None, None] + (penalty + 1e-10)[:, None, :] * np.eye(p + 1)
+        step = np.linalg.solve(h, g[:, :, None])[:, :, 0]
+        beta = beta - step
+        if np.abs(step).max() < 1e-8:
             break
     else:
         raise RuntimeError(f"the ridge models had not settled after {iterations} Newton steps")
+    betas = dict(zip(keys, beta))
+    xs = [F.lit(1.0)] + [F.col(f"x{i}") for i in range(1, p + 1)]
     models = F.broadcast(_models_frame(spark, betas, p))
     held = data.join(models, data["f"] == models["k"])
     eta = sum((xs[i] * F.col(f"b{i}") for i in range(p + 1)), F.lit(0.0))
