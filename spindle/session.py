@@ -41,8 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session. When it is unset and Spark runs on
-    this machine alone, a folder under the system temporary directory is set
-    once. On a cluster the setting must name shared storage.
+    this machine alone, a folder under the system temporary directory is
+    used. On a cluster the setting must name shared storage.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         import tempfile
         root = os.path.join(tempfile.gettempdir(), "spindle-checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 
