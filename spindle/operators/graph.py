@@ -89,25 +89,39 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, sources: DataFrame,
     return visited
 
 
-def bfs_tree(spark: SparkSession, edges: DataFrame, source: int,
-             max_depth: int | None = None) -> DataFrame:
-    """Single-source BFS with a predecessor per node: (node, hops, pred)."""
-    visited = checkpoint(spark, spark.range(1).select(F.lit(source).cast("bigint").alias("node"),
-                                                      F.lit(0).alias("hops"),
-                                                      F.lit(None).cast("bigint").alias("pred")))
-    frontier = visited
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        step = (frontier.join(edges, frontier["node"] == edges["src"])
-                .groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("pred"))
-                .join(visited.select("node"), "node", "left_anti"))
-        step = checkpoint(spark, step.select("node", F.lit(depth + 1).alias("hops"), "pred"))
-        if step.limit(1).count() == 0:
-            break
-        visited = checkpoint(spark, visited.unionByName(step))
-        frontier = step
-        depth += 1
-    return visited
+def shortest_walk(spark: SparkSession, edges: DataFrame, source: int, target: int) -> list[int]:
+    """Nodes of one shortest path from ``source`` to ``target`` along directed ``edges``;
+    empty if there is none.
+
+    Two searches grow towards each other, the second against the edges, and each step
+    extends the one with fewer new nodes. They end where they first meet, so
+    most of a large graph is never visited. Walking back reads one row of each level.
+    """
+    along = [edges.select(F.col("src").alias("pred"), F.col("dst").alias("node")),
+             edges.select(F.col("dst").alias("pred"), F.col("src").alias("node"))]
+    levels = [[spark.createDataFrame([(end, None)], "node bigint, pred bigint")] for end in (source, target)]
+    seen = [start[0].select("node") for start in levels]
+    fresh = [1, 1]
+    meeting = source if source == target else None
+    while meeting is None:
+        side = 0 if fresh[0] <= fresh[1] else 1
+        reached = (along[side].join(levels[side][-1].select(F.col("node").alias("pred")), "pred")
+                   .groupBy("node").agg(F.min("pred").alias("pred")).join(seen[side], "node", "left_anti"))
+        reached = checkpoint(spark, reached)
+        fresh[side] = reached.count()
+        if not fresh[side]:
+            return []
+        levels[side].append(reached)
+        seen[side] = checkpoint(spark, seen[side].union(reached.select("node")))
+        meeting = reached.join(levels[1 - side][-1].select("node"), "node").agg(F.min("node")).first()[0]
+
+    def back(side: int) -> list[int]:
+        nodes = [meeting]
+        for level in reversed(levels[side][1:]):
+            nodes.append(level.where(F.col("node") == nodes[-1]).first()["pred"])
+        return nodes
+
+    return back(0)[::-1] + back(1)[1:]
 
 
 # ---------------------------------------------------------------- power iteration

@@ -363,26 +363,16 @@ def katz_centrality(spark: SparkSession, data_dir: str, alpha: float = 0.85, bet
 
 def shortest_path(spark: SparkSession, data_dir: str, target: int = 7000000025) -> DataFrame:
     """One shortest path (by hops) from the smallest non-celebrity crawled
-    account to ``target``, one row per edge. The BFS runs on Spark; walking the
-    predecessors back reads one row per step."""
+    account to ``target``, one row per edge (see ``graph.shortest_walk``)."""
     nodes, g = _materialised_graph(spark, data_dir)
     first = (nodes.where(~F.col("id").between(CELEBRITIES[0], CELEBRITIES[-1]))
              .agg(F.min("id")).first()[0])
     schema = "step int, from_id bigint, to_id bigint, distance int"
     if first is None or first == target:
         return spark.createDataFrame([], schema)
-    tree = gr.bfs_tree(spark, g, first)
-    hit = tree.where(F.col("node") == target).select("hops", "pred").first()
-    if hit is None:
-        return spark.createDataFrame([], schema)
-    dist = hit["hops"]
-    rows, node, pred = [], target, hit["pred"]
-    for step in range(dist, 0, -1):
-        rows.append((step, int(pred), int(node), int(dist)))
-        node = pred
-        if step > 1:
-            pred = tree.where(F.col("node") == node).select("pred").first()["pred"]
-    return spark.createDataFrame(sorted(rows), schema)
+    nodes = gr.shortest_walk(spark, g, first, target)
+    rows = [(i + 1, a, b, len(nodes) - 1) for i, (a, b) in enumerate(zip(nodes, nodes[1:]))]
+    return spark.createDataFrame(rows, schema)
 
 
 # ---------------------------------------------------------------- communities

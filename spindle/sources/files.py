@@ -76,9 +76,10 @@ def partitioned_sink(df: DataFrame, path: str, key: str, fmt: str = "csv",
                      mode: str = "overwrite") -> None:
     """One output folder per key value, written by a single job.
 
-    Rows are clustered by the key first so each task writes few files.
+    Rows are clustered by the key first so each task writes few files; adaptive
+    execution splits a key with very many rows over several tasks and files.
     """
-    (df.repartition(key).write.mode(mode).partitionBy(key)
+    (df.hint("rebalance", key).write.mode(mode).partitionBy(key)
      .format(fmt).option("header", True).save(path))
 
 

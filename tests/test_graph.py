@@ -188,3 +188,20 @@ def test_label_propagation_matches_numpy(spark):
             assert got[v][0] == seeds[k] and got[v][1] == pytest.approx(f[v, k], abs=1e-9)
         else:
             assert v not in got
+
+
+def test_shortest_walk_in_directed_graphs(spark):
+    rng = np.random.default_rng(4)
+    pairs = {(int(a), int(b)) for a, b in rng.integers(0, 40, (70, 2)) if a != b} | {(100, 101), (101, 102), (102, 103), (103, 104)}
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    for source, target in [(0, 7), (3, 21), (100, 104), (104, 100), (5, 5)]:
+        hops, frontier = {source: 0}, [source]
+        while frontier:
+            frontier = sorted({b for a, b in pairs if a in frontier} - hops.keys())
+            hops |= dict.fromkeys(frontier, max(hops.values()) + 1)
+        walk = gr.shortest_walk(spark, edges, source, target)
+        if target not in hops:
+            assert walk == []
+        else:
+            assert len(walk) == hops[target] + 1 and (walk[0], walk[-1]) == (source, target)
+            assert all(step in pairs for step in zip(walk, walk[1:]))
