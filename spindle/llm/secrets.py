@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,18 @@ def learn_formats(docs: DataFrame, text: str) -> Formats:
                            .orderBy(F.xxhash64("value"), "value").limit(EXAMPLES * 6 // 5).collect()] for kind in PATTERNS})
 
 
+def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A function that tells whether a stretch of text overlaps any of the spans, by binary search."""
+    ordered = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect.bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
+
+
 def joined(spans: list[Span]) -> str:
     order = [*PATTERNS, LEARNED]
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (s[1], order.index(s[0]), s[2])))
@@ -101,8 +115,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 content = content or ""
                 matches = pattern_spans(content)
                 base = [(kind, m.start(), m.end()) for kind, found in matches.items() for m in found]
+                known = overlap_test(base)
                 more = [(LEARNED, m.start(), m.end()) for m in CANDIDATE.finditer(content)
-                        if formats.value.accept(m.group()) and not any(a < m.end() and m.start() < b for _, a, b in base)]
+                        if not known(m.start(), m.end()) and formats.value.accept(m.group())]
                 rows.append((doc, *[len(matches[k]) for k in PATTERNS],
                              hashlib.sha256(joined(base).encode()).hexdigest(), joined(base + more)))
             yield pd.DataFrame(rows, columns=[key, "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
