@@ -263,10 +263,10 @@ def test_a_learned_format_accepts_its_like():
 def test_licenses(spark, no_docs):
     plain = ["The weather is fine today and the road is dry.", "A license to drive is under review.", None, "", "Released in May."]
     texts = ["Intro\nReleased under the MIT License.\nend", "LICENSED under the Apache License, version 2.0", *plain,
-             "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0."]
+             "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Intro.\nReleased under the MIT License.\nend"]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {
-        (0, 1, "MIT"), (1, 0, "Apache-2.0"), (7, 0, "CC-BY-NC"), (8, 0, "CC-BY")}
+        (0, 0, "MIT"), (1, 0, "Apache-2.0"), (7, 0, "CC-BY-NC"), (8, 0, "CC-BY"), (9, 1, "MIT")}
     assert licenses.find_licenses(no_docs).count() == 0
 
 
