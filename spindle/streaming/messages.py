@@ -19,10 +19,10 @@ import threading
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.utils import AnalysisException, StreamingQueryException
 
 from spindle.session import scratch_path
-from spindle.sources.tables import SCHEMAS, read_table
+from spindle.sources.tables import SCHEMAS, read_table, stream_pattern
 
 # Topic keywords matched as case-insensitive substrings of the message text.
 KEYWORDS = ["riverrun", "floodwatch", "canalday", "harborlights"]
@@ -156,7 +156,7 @@ def _fan_out(spark: SparkSession, out_dir: str, max_rows: int, full: threading.E
 def capture_stream(spark: SparkSession, source_dir: str, out_dir: str, max_rows: int = 300,
                    checkpoint: str | None = None, file_glob: str = "*.parquet") -> None:
     """Run the capture over the Parquet files of (seq, arrived_at, payload)
-    in ``source_dir`` matching ``file_glob``, one file a batch, until ``max_rows``
+    in ``source_dir``, which may be a pattern, with names matching ``file_glob``, one file a batch, until ``max_rows``
     messages are kept or the available input is consumed."""
     full = threading.Event()
     src = (spark.readStream.schema(SCHEMAS["tweet_stream"]).option("pathGlobFilter", file_glob)
@@ -165,9 +165,13 @@ def capture_stream(spark: SparkSession, source_dir: str, out_dir: str, max_rows:
     q = (acc.writeStream.foreachBatch(_fan_out(spark, out_dir, max_rows, full))
          .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).start())
-    while not q.awaitTermination(1):
-        if full.is_set():
-            q.stop()
+    try:
+        while not q.awaitTermination(1):
+            if full.is_set():
+                q.stop()
+    except StreamingQueryException:
+        if not full.is_set():  # stopping may interrupt a batch, which has nothing left to write
+            raise
 
 
 def read_capture(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -181,5 +185,5 @@ def stream_keyword_capture(spark: SparkSession, data_dir: str, max_rows: int = 3
     """Capture up to ``max_rows`` accepted messages from the stream table and
     return the sanitised rows the CSV sink holds."""
     out = out_dir or scratch_path(spark, "capture")
-    capture_stream(spark, data_dir, out, max_rows, file_glob="tweet_stream.parquet")
+    capture_stream(spark, stream_pattern(data_dir, "tweet_stream"), out, max_rows)
     return read_capture(spark, out).select(*OUTPUT_COLUMNS)

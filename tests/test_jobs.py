@@ -221,6 +221,14 @@ def test_stream_capture_keeps_odd_values_and_stops_when_full(spark, tmp_path):
     assert all(r.location == places[r.id % 6] and r.created_at == "" for r in kept)
 
 
+def test_stream_capture_reads_a_table_of_several_files(spark, tmp_path):
+    payloads = [json.dumps({"id": i, "text": "riverrun", "lang": "en"}) for i in range(9)]  # made-up messages
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], SCHEMAS["tweet_stream"])
+    rows.repartition(3).write.parquet(str(tmp_path / "tweet_stream.parquet"))
+    kept = messages.stream_keyword_capture(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+    assert sorted(r.id for r in kept) == list(range(9))
+
+
 def test_boosted_probabilities_beat_class_shares_on_planted_signal(spark):
     from spindle.models.evaluation import log_loss
     # Made-up vectors: four classes with different means in 8 dimensions.
