@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.operators import graph as gr
+from spindle.operators import triangles as tr
 from spindle.plans.bikes import trip_distances
 from spindle.plans.follows import common_neighbours
 from spindle.operators.density import density_clusters
@@ -205,3 +206,15 @@ def test_shortest_walk_in_directed_graphs(spark):
         else:
             assert len(walk) == hops[target] + 1 and (walk[0], walk[-1]) == (source, target)
             assert all(step in pairs for step in zip(walk, walk[1:]))
+
+
+def test_triangles_over_many_groups(spark, monkeypatch):
+    n, edges = 24, _random_graph(n=24, p=0.25, seed=6)
+    nodes, g = _frames(spark, n, edges)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    whole = [rows(f()) for f in (lambda: tr.triples(g), lambda: tr.triangle_counts(g), lambda: gr.clique_percolation(spark, nodes, g))]
+    monkeypatch.setattr(tr, "GROUP_EDGES", 30)
+    split = [rows(f()) for f in (lambda: tr.triples(g), lambda: tr.triangle_counts(g), lambda: gr.clique_percolation(spark, nodes, g))]
+    assert split == whole
+    assert dict(whole[1]) == {v: k for v in range(n) if (k := sum(v in t for t in whole[0]))}
+    assert len(split[0]) == len(set(split[0])) > 10
