@@ -218,3 +218,13 @@ def test_triangles_over_many_groups(spark, monkeypatch):
     assert split == whole
     assert dict(whole[1]) == {v: k for v in range(n) if (k := sum(v in t for t in whole[0]))}
     assert len(split[0]) == len(set(split[0])) > 10
+
+
+def test_hop_counts_of_many_sources(spark, monkeypatch):
+    monkeypatch.setattr(gr, "SOURCES_AT_ONCE", 2)
+    n, edges = 30, _random_graph(seed=2)
+    _, g = _frames(spark, n, edges)
+    src = spark.createDataFrame([(s, s) for s in (0, 5, 9)], "source long, node long")
+    want = gr.bfs_levels(spark, g, src).groupBy("source", "hops").count()
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(gr.hop_counts(spark, g, [0, 5, 9])) == rows(want)
