@@ -174,12 +174,21 @@ SELECT tweet_id, trim(lower(t)) AS clean_text FROM d
 
 # ---------------------------------------------------------------- bag of words and TF-IDF
 
+#: Posts whose terms one task counts.
+POSTS_PER_TASK = 100_000
+
 
 def term_frequencies(texts: DataFrame, id_col: str = "tweet_id") -> DataFrame:
-    """(id, term, tf): lower-cased runs of two or more word characters."""
-    terms = texts.select(id_col, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
-                         .alias("term"))
-    return terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(id, term, tf): lower-cased runs of two or more word characters; ``texts`` has one row per id.
+
+    A text's terms are sorted and counted within its row, so no task holds the terms of many texts."""
+    terms = (texts.select(id_col, F.array_sort(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)).alias("_terms"))
+             .where(F.size("_terms") > 0))
+    last = F.filter(F.sequence(F.lit(1), F.size("_terms")),
+                    lambda i: F.coalesce(F.get("_terms", i) != F.get("_terms", i - 1), F.lit(True)))
+    runs = F.transform("_last", lambda end, i: F.struct(
+        F.get("_terms", end - 1).alias("term"), (end - F.coalesce(F.get("_last", i - 1), F.lit(0))).cast("long").alias("tf")))
+    return terms.withColumn("_last", last).select(id_col, F.inline(runs))
 
 
 def pruned_vocabulary(tf: DataFrame, n_docs: DataFrame, min_df: int = 5, max_df: float = 0.7,
@@ -193,7 +202,10 @@ def pruned_vocabulary(tf: DataFrame, n_docs: DataFrame, min_df: int = 5, max_df:
 
 
 def _tf_vocab(spark: SparkSession, data_dir: str):
-    texts = _texts(spark, data_dir)
+    """Term frequencies over the vocabulary, with a post's rows in one task, and the number of posts."""
+    tweets = read_table(spark, data_dir, "tweets")
+    tasks = -(-tweets.count() // POSTS_PER_TASK) or 1
+    texts = distinct_posts(tweets.repartition(tasks, "tweet_id")).where(F.col("text").isNotNull())
     n_docs = texts.agg(F.count(F.lit(1)).alias("N"))
     tf = term_frequencies(texts)
     vocab = pruned_vocabulary(tf, n_docs)
