@@ -224,8 +224,8 @@ def tweet_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     tfv, _ = _tf_vocab(spark, data_dir)
     raw = tfv.select("tweet_id", "term",
                      (F.col("tf") * (F.log((F.col("N") + 1) / (F.col("df") + 1)) + 1)).alias("raw"))
-    norm = raw.groupBy("tweet_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
-    return raw.join(norm, "tweet_id").select("tweet_id", "term", (F.col("raw") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("tweet_id")))
+    return raw.select("tweet_id", "term", (F.col("raw") / norm).alias("weight"))
 
 
 _TERMS_SQL = f"""
