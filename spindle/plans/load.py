@@ -59,10 +59,11 @@ def numbered(series: DataFrame) -> DataFrame:
             .select(*series.columns, (F.col("_start") + F.col("_k")).alias("_i")))
 
 
-def lag_windows(series: DataFrame, length: int = WINDOW, chunk: int = CHUNK) -> DataFrame:
+def lag_windows(series: DataFrame, length: int = WINDOW, chunk: int = CHUNK, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per zone and reading with at least ``length`` earlier readings:
     (zone, window_start, ts, inputs, target), where ``inputs`` are the
-    ``length`` readings before the target reading at ``ts``.
+    ``length`` readings before the target reading at ``ts``, and the target
+    reading's ``keep`` columns.
 
     A zone is cut into chunks of ``chunk`` readings. A chunk also holds the ``length``
     readings after it, so the windows that start in it are cut from it alone, and no
@@ -70,15 +71,16 @@ def lag_windows(series: DataFrame, length: int = WINDOW, chunk: int = CHUNK) ->
     """
     first = F.floor(F.greatest(F.col("_i") - length, F.lit(0)) / chunk)
     chunks = numbered(series).withColumn("_chunk", F.explode(F.sequence(first, F.floor(F.col("_i") / chunk))))
-    arr = (chunks.groupBy("zone", "_chunk").agg(F.array_sort(F.collect_list(F.struct("_i", "ts", "mw"))).alias("_s"))
-           .select("zone", F.col("_s.ts").alias("_ts"), F.col("_s.mw").alias("_mw"))
+    arr = (chunks.groupBy("zone", "_chunk").agg(F.array_sort(F.collect_list(F.struct("_i", "ts", "mw", *keep))).alias("_s"))
+           .select("zone", *[F.col(f"_s.{c}").alias(f"_{c}") for c in ("ts", "mw", *keep)])
            .where(F.size("_mw") > length))
     cut = F.transform(
         F.sequence(F.lit(length), F.size("_mw") - 1),
         lambda j: F.struct(F.element_at("_ts", j - length + 1).alias("window_start"),
                            F.element_at("_ts", j + 1).alias("ts"),
                            F.slice("_mw", j - length + 1, length).alias("inputs"),
-                           F.element_at("_mw", j + 1).alias("target")))
+                           F.element_at("_mw", j + 1).alias("target"),
+                           *[F.element_at(f"_{c}", j + 1).alias(c) for c in keep]))
     return arr.select("zone", F.inline(cut))
 
 
@@ -364,17 +366,16 @@ def load_forecast_next_hour(spark: SparkSession, data_dir: str, length: int = WI
     applied to every test reading that has ``length`` earlier readings.
     Predictions are returned in megawatts; their RMSE, MAE and R2 are logged."""
     s = min_max_scaled(time_split(_series(spark, data_dir)))
-    scaled = s.select("zone", "ts", F.col("scaled").alias("mw"))
-    windows = lag_windows(scaled, length).select("zone", "ts", "inputs")
-    lagged = (s.join(windows, ["zone", "ts"])
+    scaled = s.select("zone", "ts", F.col("scaled").alias("mw"), F.col("mw").alias("actual"), "part", "lo", "hi")
+    lagged = (lag_windows(scaled, length, keep=("actual", "part", "lo", "hi"))
               .withColumn("features", array_to_vector("inputs")))
     train = lagged.where(F.col("part") == "train")
     test = lagged.where(F.col("part") == "test")
-    model = LinearRegression(featuresCol="features", labelCol="scaled", regParam=1e-4,
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=1e-4,
                              elasticNetParam=0.0, solver="normal").fit(train)
     pred = model.transform(test)
     span = F.col("hi") - F.col("lo")
-    pred = pred.select("zone", "ts", F.col("mw").alias("actual"), (F.col("prediction") * span + F.col("lo")).alias("predicted"))
+    pred = pred.select("zone", "ts", "actual", (F.col("prediction") * span + F.col("lo")).alias("predicted"))
     return reported("load_forecast_next_hour", pred, lambda p: regression_metrics(p, "actual", "predicted"))
 
 

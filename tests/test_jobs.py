@@ -309,3 +309,9 @@ def test_windows_do_not_depend_on_chunks(spark):
         values = [mw for z, _, mw in rows if z == zone]
         want |= {(zone, values[i]): values[i - 25:i] for i in range(25, len(values))}
     assert got == want
+
+
+def test_windows_carry_columns_of_their_target(spark):
+    series = spark.range(40).selectExpr("'a' AS zone", "timestamp_seconds(id * 3600) AS ts", "double(id) AS mw", "string(id) AS name")
+    got = load.lag_windows(series, length=5, chunk=10, keep=("name",)).select("target", "name").collect()
+    assert sorted((r["target"], float(r["name"])) for r in got) == [(float(i), float(i)) for i in range(5, 40)]
