@@ -53,8 +53,8 @@ OTHER_SENTENCES = [
     "The general public is permitted to use the library free of charge.", "Version 2.0 of the report is under review.",
     "A new version of the software was released under pressure.", "The source of the work is unknown to the public.",
 ]
-#: About how many texts, chosen by a hash of their key, stand for paragraphs without a licence; half the paragraphs calibrate the thresholds.
-PLAIN_TEXTS = 400
+#: What all paragraphs without a licence weigh together when the classifier learns; a template weighs 50.
+PLAIN_WEIGHT = 200.0
 #: Share of the plain paragraphs that a family's threshold keeps out.
 PLAIN_BELOW = 0.99
 #: Share of a template's word pairs that a paragraph must hold.
@@ -120,36 +120,40 @@ class LicenseClassifier:
         def chances(rows: DataFrame) -> DataFrame:
             return self.classify(rows).withColumn("_named", F.explode("_named")).withColumn("_chance", F.col("_named.probability"))
 
-        highest = dict(chances(plain).groupBy("_named.family").agg(F.percentile("_chance", F.lit(PLAIN_BELOW))).collect())
+        highest = dict(chances(plain).groupBy("_named.family").agg(F.percentile("_chance", F.lit(PLAIN_BELOW), F.col("_count"))).collect())
         own = dict(chances(templates).where(F.col("_named.family") == F.col("_family")).groupBy("_family").agg(F.min("_chance")).collect())
         self.thresholds = {f: min(max(highest.get(f, 0.0), 0.5), own[f]) for f in self.families}
 
 
 def train_classifier(paragraphs: DataFrame) -> LicenseClassifier:
-    """Fit on the templates against other sentences and those of the given ``paragraphs`` that hold no template.
+    """Fit on the templates against other sentences and all ``paragraphs`` that hold no template.
 
-    Notices often stand amid other text, so each template is also learned as part of some plain
-    paragraphs. The unknown class is calibrated on plain paragraphs that were not learned from.
+    The classifier only sees which of the templates' word pairs a paragraph holds. Paragraphs that
+    hold the same ones are counted together, so every paragraph takes part at the cost of the
+    different kinds. Notices often stand amid other text, so each template is also learned as part
+    of the most frequent kinds. All paragraphs calibrate the thresholds.
     """
     spark, families = paragraphs.sparkSession, sorted(NOTICES)
     templates = cut(notices(spark))
     vocabulary = sorted(r[0] for r in templates.select(F.explode("_terms")).distinct().collect())
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_features").setBinary(True)
-    sample = with_templates(with_word_pairs(paragraphs.select("_paragraph"))).where(F.size("_alike") == 0)
-    plain = cut(sample.select("_terms", F.pmod(F.hash("_terms"), F.lit(2)).alias("_half")).coalesce(2))
-    around = F.broadcast(plain.where("_half = 0").orderBy(F.xxhash64("_terms")).limit(5).select(F.col("_terms").alias("_around")))
+    known = F.array_sort(F.array_intersect("_terms", F.array(*map(F.lit, vocabulary))))
+    kinds = with_word_pairs(paragraphs.select("_paragraph")).groupBy(known.alias("_terms")).agg(F.count("*").alias("_count"))
+    plain = cut(with_templates(kinds).where(F.size("_alike") == 0).select("_terms", "_count"))
+    total = plain.agg(F.sum("_count")).first()[0] or 1
+    around = F.broadcast(plain.where(F.size("_terms") > 0).orderBy(F.desc("_count"), "_terms").limit(5).select(F.col("_terms").alias("_around")))
     others = with_word_pairs(spark.createDataFrame([(s,) for s in OTHER_SENTENCES], "_paragraph string"))
     number = F.array_position(F.array(*map(F.lit, families)), F.col("_family")).cast("double")
     learned = (templates.select("_terms", number.alias("_label"), F.lit(50.0).alias("_weight"))
                .union(templates.crossJoin(around).select(F.concat("_terms", "_around"), number, F.lit(10.0)))
                .union(others.select("_terms", F.lit(0.0), F.lit(50.0)))
-               .union(plain.where("_half = 0").select("_terms", F.lit(0.0), F.lit(1.0))))
+               .union(plain.select("_terms", F.lit(0.0), F.col("_count") * (PLAIN_WEIGHT / total))))
     model = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_chances",
                                rawPredictionCol="_raw", predictionCol="_best", family="multinomial", elasticNetParam=0.5,
-                               regParam=1e-4, maxIter=60).fit(vectorizer.transform(cut(learned.coalesce(2))))
+                               regParam=1e-4, maxIter=60).fit(vectorizer.transform(cut(learned)))
     model.setRawPredictionCol("").setPredictionCol("")
     classifier = LicenseClassifier(vectorizer, model, families)
-    classifier.calibrate(plain.where("_half = 1"), templates)
+    classifier.calibrate(plain, templates)
     return classifier
 
 
@@ -168,8 +172,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     paragraphs = (docs.select(F.col(key).alias("_id"), F.posexplode(F.split(text, PARAGRAPH_END)).alias("_number", "_paragraph"))
                   .where(F.trim("_paragraph") != ""))
-    share = PLAIN_TEXTS / max(1, docs.count())
-    classifier = train_classifier(paragraphs.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000))
+    classifier = train_classifier(paragraphs)
     named = classifier.classify(with_word_pairs(paragraphs)).where(F.size("_named") > 0)
     likeness = lambda family: F.array_max(F.transform(F.filter("_alike", lambda t: t["family"] == family),
                                                       lambda t: F.size(t["held"]) / t["all"]))

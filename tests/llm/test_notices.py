@@ -2,6 +2,8 @@
 
 import time
 
+from pyspark.sql import functions as F
+
 from spindle.llm import licenses, secrets
 
 HEADERS = {
@@ -43,6 +45,16 @@ def test_wrapped_headers_are_found_and_prose_is_not(spark):
     assert got == [*enumerate(HEADERS), (last - 1, "CC-BY-SA"), (last - 1, "MIT"), (last, "BSD")]
 
 
+def test_every_paragraph_counts_in_training(spark, monkeypatch):
+    counted = []
+    calibrate = licenses.LicenseClassifier.calibrate
+    monkeypatch.setattr(licenses.LicenseClassifier, "calibrate", lambda self, plain, templates: (
+        counted.append(plain.agg(F.sum("_count")).first()[0]), calibrate(self, plain, templates)))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(PROSE[1]).alias("text"))
+    assert licenses.find_licenses(docs).count() == 0
+    assert counted == [3000]
+
+
 def test_a_long_text_full_of_hashes_takes_seconds(spark):
     # Hashes made up for this test.
     text = " ".join(f"{i:032x} zz-{i:020d}" for i in range(60_000))
