@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.functions.distributions import f_upper_p, normal_quantile, t_two_sided_p, tukey_p
+from spindle.operators import itemsets
 from spindle.operators.dedup import first_by_key
 from spindle.operators.itemsets import frequent_itemsets
 from spindle.operators.quantiles import quantile_columns
@@ -89,6 +90,21 @@ def test_frequent_itemsets_brute_force(spark):
     assert got == want
 
 
+def test_items_too_rare_for_a_pair_are_left_out_of_pairs(spark, monkeypatch):
+    candidates = []
+    keep_only = itemsets._keep_only
+
+    def watched(baskets, items_col, allowed, item):
+        candidates.extend(r[item] for r in allowed.collect())
+        return keep_only(baskets, items_col, allowed, item)
+
+    monkeypatch.setattr(itemsets, "_keep_only", watched)
+    df = spark.createDataFrame([([1, 2, 3],)] * 3 + [([1, 2],)] * 3, "items array<int>")
+    got = {tuple(r["items"]): r["count"] for r in frequent_itemsets(df, "items", 1, 4).collect()}
+    assert sorted(candidates) == [1, 2]
+    assert got == {(1,): 6, (2,): 6, (3,): 3, (1, 2): 6}
+
+
 def test_salted_top_k_matches_window(spark):
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"g": rng.choice([1, 2], 500), "v": rng.integers(0, 50, 500), "id": np.arange(500)})
