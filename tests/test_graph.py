@@ -4,6 +4,7 @@ and 0.625."""
 
 import itertools
 from collections import deque
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from spindle.operators import graph as gr
 from spindle.operators import triangles as tr
 from spindle.plans.bikes import trip_distances
-from spindle.plans.follows import common_neighbours
+from spindle.plans.follows import common_neighbours, link_prediction, unlinked_similarities
 from spindle.operators.density import density_clusters
 
 
@@ -106,6 +107,29 @@ def test_neighbour_similarity_known_answer(spark):
     assert r.common / (r.deg_a * r.deg_b) ** 0.5 == pytest.approx(0.625)
 
 
+def test_predicted_links_match_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    n, k, sources = 100, 2, [0, 1, 2, 98, 99, 500]
+    edges = [(a, b) for a in range(98) for b in range(a + 1, 98) if rng.random() < (0.4 if a < 2 else 0.05)]
+    lists = {a: [b for x, b in edges if x == a] + [a, None, 777] for a in range(n)}  # 98 and 99 have no link
+    rows = [(a, "name", datetime(2024, 1, 1), friends) for a, friends in lists.items()] + [(100, "name", datetime(2024, 1, 1), None)]
+    spark.createDataFrame(rows, "user_id long, screen_name string, crawled_at timestamp_ntz, friends_id array<long>").write.parquet(f"{tmp_path}/follow_lists.parquet")
+    adj = _adj(n, edges)
+    want = []
+    for s in (0, 1, 2):
+        found = sorted((-len(adj[s] & adj[v]) / len(adj[s] | adj[v]), v) for v in range(n) if v != s and v not in adj[s] and adj[s] & adj[v])
+        want += [(s, v, -j, i) for i, (j, v) in enumerate(found[:k], 1)]
+    assert sorted(map(tuple, link_prediction(spark, str(tmp_path), sources, k).collect())) == sorted(want)
+
+
+def test_accounts_of_too_few_links_are_not_compared(spark):
+    _, g = _frames(spark, 6, [(0, 2), (0, 3), (0, 4), (0, 5), (1, 2), (1, 3), (1, 4), (6, 2)])
+    accounts = spark.createDataFrame([(1, 3), (6, 1)], "id long, degree long")
+    source = lambda least: spark.createDataFrame([(0, 4, least)], "s long, ds long, least double")
+    assert sorted(map(tuple, unlinked_similarities(spark, g, accounts, source(0.0)).collect())) == [(0, 1, 0.75), (0, 6, 0.25)]
+    assert [tuple(r) for r in unlinked_similarities(spark, g, accounts, source(0.75)).collect()] == [(0, 1, 0.75)]
+
+
 def test_density_clusters_brute_force(spark):
     rng = np.random.default_rng(11)
     pts = np.vstack([rng.normal(0, 0.2, (25, 2)), rng.normal(3, 0.2, (25, 2)), rng.uniform(-2, 5, (10, 2))])
