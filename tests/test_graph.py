@@ -36,6 +36,13 @@ def _adj(n, edges):
     return adj
 
 
+def test_undirected_edges_send_each_pair_once(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 1), (4, 4), (None, 5), (5, None)], "src long, dst long")
+    both = gr.undirected(edges)
+    assert sorted(map(tuple, both.collect())) == [(1, 2), (1, 3), (2, 1), (3, 1)]
+    assert "Union" not in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_and_triangles(spark):
     n, edges = 30, _random_graph()
     nodes, g = _frames(spark, n, edges)
