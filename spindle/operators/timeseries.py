matchup_differences: send each game and each day played once

Symptom: matchup_differences shuffled many times what it read.
Evidence: Every game was sent eight times, once for each side and rating system, to find its ranks. Prior means were shuffled for all 155 days of each team, before and after they were found.
Fix: The four systems' ranks travel as columns of one row for each side. Days without a game are filled in after the running sums, in the same task, and only days with a game go on to the join. No table is broadcast.
Effect: at 1 GB of input CPU 492 -> 284 s, shuffle 2.37 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 186 MB; at 6 GB of input CPU 1796 -> 714 s, shuffle 14.48 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.43 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 805 -> 487 MB; with hot keys, at 1 GB of input CPU 433 -> 266 s, shuffle 2.28 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 302 -> 186 MB.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 
 def join_asof(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,
-              value: str, out: str, delay: int = 0) -> DataFrame:
+              value: str | list[str], out: str | list[str], delay: int = 0) -> DataFrame:
     """Attach to every left row the ``value`` of the latest right row of the
     same ``by`` key whose ``right_time + delay`` is at or before ``left_time``
-    (NULL when none).
+    (NULL when none). With lists, each column of ``value`` gives one of ``out``,
+    from the latest row where it is not NULL.
 
     Both sides are tagged and unioned, then one window per key carries the
     last right value forward (right rows sort before left rows at equal
@@ -18,39 +19,46 @@ def join_asof(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
     key's rows are one entity's history, so no task sees more than one key's
     timeline.
     """
-    lcols = left.columns
-    l_ = left.select(*[F.col(c) for c in lcols], *[F.col(k).alias(f"_k_{k}") for k in by],
-                     F.col(left_time).cast("long").alias("_t"), F.lit(1).alias("_side"),
-                     F.lit(None).cast(right.schema[value].dataType).alias("_v"))
-    r_ = right.select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
-                      *[F.col(k).alias(f"_k_{k}") for k in by],
+    values, names = ([value], [out]) if isinstance(value, str) else (value, out)
+    others = [c for c in left.columns if c not in by]
+    l_ = left.select(*by, *others, F.col(left_time).cast("long").alias("_t"), F.lit(1).alias("_side"),
+                     *[F.lit(None).cast(right.schema[v].dataType).alias(f"_v_{v}") for v in values])
+    r_ = right.select(*by, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in others],
                       (F.col(right_time).cast("long") + delay).alias("_t"), F.lit(0).alias("_side"),
-                      F.col(value).alias("_v"))
-    u = l_.unionByName(r_)
-    w = (Window.partitionBy(*[f"_k_{k}" for k in by]).orderBy("_t", "_side")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (u.withColumn(out, F.last("_v", ignorenulls=True).over(w))
-            .where(F.col("_side") == 1).select(*lcols, out))
+                      *[F.col(v).alias(f"_v_{v}") for v in values])
+    w = Window.partitionBy(*by).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    latest = [F.last(f"_v_{v}", ignorenulls=True).over(w).alias(name) for v, name in zip(values, names)]
+    return (l_.unionByName(r_).select(*left.columns, "_side", *latest)
+            .where(F.col("_side") == 1).drop("_side"))
 
 
 def expanding_prior_means(rows: DataFrame, by: list[str], time: str, stats: list[str],
                           spine: list[int]) -> DataFrame:
     """For every key and every time on ``spine`` (days without rows included),
-    the count of rows strictly earlier and the mean of each statistic over
-    them (NULLs skipped; NULL when there are none).
+    the count of rows at that time and strictly earlier, and the mean of each
+    statistic over the earlier ones (NULLs skipped; NULL when there are none).
 
-    Rows are first reduced to per-(key, time) sums and counts; the spine per
-    key is joined to them and one running-sum window with a frame ending at
-    the previous row gives every prefix at once.
+    Rows are first reduced to per-(key, time) sums and counts, and one running-sum
+    window with a frame ending at the previous row gives every prefix at once. Each
+    prefix holds for the times after the previous row up to its own; a last row
+    without a time stands for those after all rows. Times that are not on ``spine``
+    and keys with a NULL count no rows.
     """
-    daily = rows.groupBy(*by, time).agg(
-        F.count(F.lit(1)).alias("_n"),
+    counts = F.col(time).isin(spine)
+    for k in by:
+        counts = counts & F.col(k).isNotNull()
+    counted = rows.select(*by, *[F.when(counts, F.col(c)).alias(c) for c in [time, *stats]])
+    ends = rows.select(*by, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in [time, *stats]])
+    sums = counted.union(ends).groupBy(*by, F.col(time).alias("_t")).agg(
+        F.count(time).alias("_n"),
         *[F.sum(s).alias(f"_s_{s}") for s in stats], *[F.count(s).alias(f"_c_{s}") for s in stats])
-    keys = rows.select(*by).distinct()
-    grid = keys.select(*by, F.explode(F.array(*[F.lit(d) for d in spine])).alias(time))
-    j = grid.join(daily, [*by, time], "left")
-    w = Window.partitionBy(*by).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    out = [F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("bigint").alias("n_prior")]
-    for s in stats:
-        out.append((F.sum(f"_s_{s}").over(w) / F.sum(f"_c_{s}").over(w)).alias(f"mean_{s}"))
-    return j.select(*by, F.col(time).cast("int").alias(time), *out)
+    ordered = Window.partitionBy(*by).orderBy(F.col("_t").asc_nulls_last())
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    means = [(F.sum(f"_s_{s}").over(before) / F.sum(f"_c_{s}").over(before)).alias(f"mean_{s}") for s in stats]
+    prefixes = sums.select(*by, "_t", "_n", F.lag("_t").over(ordered).alias("_after"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("n_prior"), *means)
+    day = F.col(time)
+    return (prefixes.withColumn(time, F.explode(F.array(*[F.lit(d) for d in spine])))
+            .where((F.col("_after").isNull() | (day > F.col("_after"))) & (F.col("_t").isNull() | (day <= F.col("_t"))))
+            .select(*by, day.cast("int").alias(time), F.when(day == F.col("_t"), F.col("_n")).otherwise(0).alias("n_now"),
+                    "n_prior", *[f"mean_{s}" for s in stats]))

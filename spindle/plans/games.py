@@ -86,16 +86,18 @@ def clean_rankings(rankings: DataFrame, systems: list[str] = SYSTEMS) -> DataFra
 def ranks_as_of(games: DataFrame, rankings: DataFrame, systems: list[str] = SYSTEMS) -> DataFrame:
     """Per game and system, each side's latest rank published at least one day
     before the game (valid from the day after publication)."""
-    sides = games.select(*GAME_KEY, F.explode(F.array(*[F.lit(s) for s in systems])).alias("system_name"))
-    sides = sides.select(*GAME_KEY, "system_name", F.inline(F.array(
+    sides = games.select(*GAME_KEY, F.inline(F.array(
         F.struct(F.lit("w").alias("side"), F.col("w_team_id").alias("team_id")),
         F.struct(F.lit("l").alias("side"), F.col("l_team_id").alias("team_id")))))
-    r = clean_rankings(rankings, systems)
-    joined = join_asof(sides, r, ["season", "team_id", "system_name"], "day_num", "ranking_day_num",
-                       "ordinal_rank", "rank", delay=1)
-    return (joined.groupBy(*GAME_KEY, "system_name")
-            .agg(F.max(F.when(F.col("side") == "w", F.col("rank"))).cast("int").alias("w_rank"),
-                 F.max(F.when(F.col("side") == "l", F.col("rank"))).cast("int").alias("l_rank")))
+    # A column for each system, so that a game is sent once for each side and not once more for each system.
+    r = clean_rankings(rankings, systems).select("season", "team_id", "ranking_day_num", *[
+        F.when(F.col("system_name") == s, F.col("ordinal_rank")).alias(f"_{i}") for i, s in enumerate(systems)])
+    joined = join_asof(sides, r, ["season", "team_id"], "day_num", "ranking_day_num",
+                       [f"_{i}" for i in range(len(systems))], [f"rank_{i}" for i in range(len(systems))], delay=1)
+    rank = lambda side, i: F.max(F.when(F.col("side") == side, F.col(f"rank_{i}")))
+    ranks = F.array(*[F.struct(F.lit(s), rank("w", i), rank("l", i)) for i, s in enumerate(systems)])
+    return (joined.groupBy(*GAME_KEY).agg(ranks.cast("array<struct<system_name: string, w_rank: int, l_rank: int>>").alias("_ranks"))
+            .select(*GAME_KEY, F.inline("_ranks")))
 
 
 def ranking_as_of_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,15 +201,15 @@ def matchup_rows(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """Per game: winner minus loser prior means, loser minus winner ranks.
     Rows with any NULL difference are kept here (see matchup_differences)."""
     rows = stack_roles(games)
-    pm = prior_means(rows)
+    pm = prior_means(rows).where(F.col("n_now") > 0)  # the other days have no game to join
     keys = games.select(*GAME_KEY).distinct()
     w = pm.select("season", "day_num", F.col("team_id").alias("w_team_id"),
                   *[F.col(f"mean_{s}").alias(f"w_{s}") for s in DIFF_STATS])
     lo = pm.select("season", "day_num", F.col("team_id").alias("l_team_id"),
                    *[F.col(f"mean_{s}").alias(f"l_{s}") for s in DIFF_STATS])
     ranks = ranks_as_of(keys, rankings)
-    rk = (ranks.groupBy(*GAME_KEY).pivot("system_name", SYSTEMS)
-          .agg(F.first(F.col("l_rank") - F.col("w_rank"))))
+    rk = ranks.groupBy(*GAME_KEY).agg(*[
+        F.max(F.when(F.col("system_name") == s, F.col("l_rank") - F.col("w_rank"))).alias(s) for s in SYSTEMS])
     j = keys.join(w, ["season", "day_num", "w_team_id"], "left").join(lo, ["season", "day_num", "l_team_id"], "left") \
         .join(rk, GAME_KEY, "left")
     return j.select(*GAME_KEY, *[(F.col(f"w_{s}") - F.col(f"l_{s}")).alias(f"d_{s}") for s in DIFF_STATS],

@@ -73,6 +73,21 @@ def test_expanding_prior_means(spark):
     assert got == {0: (0, None), 1: (2, 10.0), 2: (2, 10.0), 3: (3, 15.0)}
 
 
+def test_join_asof_takes_the_latest_of_each_column(spark):
+    left = spark.createDataFrame([(1, 6), (None, 6), (2, 6)], "k int, day int")
+    right = spark.createDataFrame([(1, 4, 40, 7), (1, 5, None, 8), (1, 7, 70, 9), (None, 1, 1, None)], "k int, rday int, v int, w int")
+    found = join_asof(left, right, ["k"], "day", "rday", ["v", "w"], ["v", "w"])
+    assert {r.k: (r.v, r.w) for r in found.collect()} == {1: (40, 8), None: (1, None), 2: (None, None)}
+
+
+def test_prior_means_fill_days_without_a_join(spark):
+    rows = spark.createDataFrame([(1, -1, 5.0), (1, 1, 10.0), (1, 9, 7.0), (1, None, 7.0), (2, 9, 7.0), (None, 0, 3.0)], "t int, d int, x double")
+    found = expanding_prior_means(rows, ["t"], "d", ["x"], [0, 1, 2])
+    got = {(r.t, r.d): (r.n_now, r.n_prior, r.mean_x) for r in found.collect()}
+    assert got == {(t, d): (0, 0, None) for t in (1, 2, None) for d in (0, 1, 2)} | {(1, 1): (1, 0, None), (1, 2): (0, 1, 10.0)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_itemsets_brute_force(spark):
     rng = np.random.default_rng(7)
     baskets = [sorted(set(rng.choice(8, size=rng.integers(0, 6)).tolist())) for _ in range(300)]
