@@ -182,10 +182,10 @@ def term_frequencies(texts: DataFrame, id_col: str = "tweet_id") -> DataFrame:
     """(id, term, tf): lower-cased runs of two or more word characters; ``texts`` has one row per id.
 
     A text's terms are sorted and counted within its row, so no task holds the terms of many texts."""
-    terms = (texts.select(id_col, F.array_sort(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)).alias("_terms"))
-             .where(F.size("_terms") > 0))
-    last = F.filter(F.sequence(F.lit(1), F.size("_terms")),
-                    lambda i: F.coalesce(F.get("_terms", i) != F.get("_terms", i - 1), F.lit(True)))
+    terms = texts.select(id_col, F.sort_array(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)).alias("_terms"))
+    # No filter on _terms: it would be moved below the projection and search every text a second time.
+    ends = F.transform("_terms", lambda term, i: F.when(F.coalesce(F.get("_terms", i + 1) != term, F.lit(True)), i + 1))
+    last = F.filter(ends, lambda end: end.isNotNull())
     runs = F.transform("_last", lambda end, i: F.struct(
         F.get("_terms", end - 1).alias("term"), (end - F.coalesce(F.get("_last", i - 1), F.lit(0))).cast("long").alias("tf")))
     return terms.withColumn("_last", last).select(id_col, F.inline(runs))
